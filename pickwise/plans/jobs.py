@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise import sources as src
-from pickwise.operators import counters, discovery, games, recommend, teams
-from pickwise.plans.workspace import run_folder
+from pickwise.operators import counters, discovery, estimates, games, recommend, teams
+from pickwise.plans.workspace import run_folder, shared_folder
 from pickwise.sources.stats import rejected_counter_stats
 
 
@@ -308,3 +308,47 @@ def failed_downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_game_counts(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.account_game_counts(src.match_list_rows(_t(spark, folder, "match_list_entries")))
+
+
+def reachable_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl expansion from league accounts; reached games without a match file are listed."""
+    shared_folder(spark)
+    docs = _t(spark, folder, "match_docs")
+    lists = src.match_lists(_t(spark, folder, "match_list_entries"))
+    reached = discovery.reachable_games(
+        _league_accounts(spark, folder), lists, discovery.game_accounts(docs)
+    )
+    out = run_folder(spark, "reachable_games")
+    reached.write.mode("overwrite").parquet(f"{out}/reached")
+    reached = spark.read.parquet(f"{out}/reached")
+    discovery.unfetched_games(reached, docs.where(F.col("game_id").isNotNull())).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/pending")
+    return reached
+
+
+# Estimates ---------------------------------------------------------------------------
+
+
+def approx_league_game_count(spark: SparkSession, folder: str) -> DataFrame:
+    accounts = _league_accounts(spark, folder)
+    estimate = estimates.approx_distinct_games(_league_games(spark, folder))
+    exact_accounts = accounts.agg(F.count_distinct("account_id").alias("accounts"))
+    # Two one-row aggregates folded into one row without a join.
+    both = estimate.unionByName(exact_accounts, allowMissingColumns=True)
+    return both.agg(
+        F.max("estimated_games").alias("estimated_games"),
+        F.coalesce(F.max("accounts"), F.lit(0)).cast("bigint").alias("accounts"),
+    )
+
+
+def approx_games_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_games_per_account(src.match_list_rows(_t(spark, folder, "match_list_entries")))
+
+
+def approx_champion_pair_games(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_champion_pair_games(_games(spark, folder))
+
+
+def sampled_counter_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sampled_counter_stats(_games(spark, folder))
