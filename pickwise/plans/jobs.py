@@ -352,3 +352,22 @@ def approx_champion_pair_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_counter_stats(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.sampled_counter_stats(_games(spark, folder))
+
+
+# Learned ------------------------------------------------------------------------------
+
+
+def draft_win_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out games scored by a draft model trained on the other accepted games."""
+    from pickwise.operators import draft_model
+
+    return draft_model.draft_win_model(_games(spark, folder))
+
+
+def learned_counter_picks(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's best pick against every accepted request's enemy line-up."""
+    from pickwise.operators import draft_model
+
+    return draft_model.learned_counter_picks(
+        spark, _games(spark, folder), _validated(spark, folder), _roster(spark, folder)
+    )
