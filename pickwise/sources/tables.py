@@ -120,6 +120,25 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Key to spread a table on when its scan is split too little: the key its first shuffle uses,
+# so that shuffle finds the rows already in place. Other tables spread round-robin.
+SPREAD_KEYS = {"match_docs": "game_id"}
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Rebalance a scan that yields fewer splits than the session has cores.
+
+    A table stored as a few large row groups is read by a few tasks, and all per-row work
+    up to the first shuffle would run in them. Large inputs split into many tasks already
+    and are returned unchanged. Only planning is needed to count the splits.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df, SPREAD_KEYS.get(name))
