@@ -64,24 +64,25 @@ def name_line_ups(df: DataFrame, roster: DataFrame, row_key: str, key_cols: list
     """Add ``<key>_names`` arrays (champion names in ascending id order) for each key column.
 
     ``df`` must be unique on ``row_key``. The roster is one catalog release, a bounded
-    table, so it is broadcast; the regrouping is on ``row_key``, on which ``df`` is often
-    already partitioned. Ids missing from the roster give null names.
+    table, so it is broadcast. Each row's other columns ride along through the regrouping
+    on ``row_key`` (``df`` is often already partitioned on it), so no join back is needed.
+    Ids missing from the roster give null names.
     """
-    names = roster.select("champion_id", "name")
+    names = F.broadcast(roster.select("champion_id", "name"))
+    others = [c for c in df.columns if c != row_key]
     members = df.select(
-        row_key,
+        *df.columns,
         F.explode(
             F.array(*[F.struct(F.lit(i).alias("which"), F.col(c).alias("key")) for i, c in enumerate(key_cols)])
         ).alias("k"),
-    ).select(row_key, "k.which", F.posexplode(team_key_digits(F.col("k.key"))))
-    named = members.join(
-        F.broadcast(names), members["col"] == names["champion_id"], "left"
-    ).select(row_key, "which", "pos", "name")
+    ).select(*df.columns, "k.which", F.posexplode(team_key_digits(F.col("k.key"))))
+    named = members.join(names, members["col"] == names["champion_id"], "left")
     grouped = named.groupBy(row_key).agg(
-        F.array_sort(F.collect_list(F.struct("which", "pos", "name"))).alias("_names")
+        *[F.first(c).alias(c) for c in others],
+        F.array_sort(F.collect_list(F.struct("which", "pos", "name"))).alias("_names"),
     )
     cols = [_names_of(i).alias(c.replace("_key", "") + "_names") for i, c in enumerate(key_cols)]
-    return df.join(grouped.select(row_key, *cols), row_key, "left")
+    return grouped.select(row_key, *others, *cols)
 
 
 def _names_of(which: int):

@@ -120,9 +120,17 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-# Key to spread a table on when its scan is split too little: the key its first shuffle uses,
-# so that shuffle finds the rows already in place. Other tables spread round-robin.
-SPREAD_KEYS = {"match_docs": "game_id"}
+# Tables whose rows carry per-row work (checks, parsing, unnesting), with the key to spread
+# them on when their scan is split too little: the key of their first shuffle, so that
+# shuffle finds the rows in place; None spreads round-robin. Snapshot and catalog tables
+# hold few documents and are read as they are.
+SPREAD_KEYS = {
+    "match_docs": "game_id",
+    "match_list_entries": None,
+    "fetch_log": None,
+    "pick_requests": None,
+    "stat_lines": None,
+}
 
 
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
@@ -141,4 +149,4 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.parquet`` with its declared schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df, SPREAD_KEYS.get(name))
+    return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
