@@ -2,8 +2,8 @@
 
 Every function takes the session and the folder holding ``<table>.parquet`` files and
 returns a DataFrame. Jobs that produce files (stored games, statistics text, answer
-documents, pending downloads) write them under the session's shared folder and return
-what they wrote, read back.
+documents, pending downloads) write them into a new folder of their own under the
+session's shared folder and return what they wrote, read back. Nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def read_counter_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Valid statistic lines as typed rows; the others go to a quarantine folder."""
     lines = _t(spark, folder, "stat_lines")
     out = run_folder(spark, "read_counter_stats")
-    rejected_counter_stats(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejected_counter_stats(lines).write.parquet(f"{out}/quarantine")
     return src.valid_counter_stats(lines)
 
 
@@ -156,7 +156,7 @@ def ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "ingest_match_files")
     checked = _games(spark, folder).select(*games.GAME_COLUMNS)
     table = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantine")
-    checked.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(out)
+    checked.withColumn("table", table).write.partitionBy("table").parquet(out)
     return spark.read.parquet(out).select(*games.GAME_COLUMNS)
 
 
@@ -248,7 +248,7 @@ def request_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 def _answer_and_store(spark: SparkSession, job: str, validated: DataFrame, stats: DataFrame) -> DataFrame:
     out = run_folder(spark, job)
     answers = recommend.answer_requests(validated, counters.top_counters(stats))
-    answers.write.mode("overwrite").parquet(f"{out}/answers")
+    answers.write.parquet(f"{out}/answers")
     stored = spark.read.parquet(f"{out}/answers")
     src.write_answer_documents(recommend.answer_documents(stored), f"{out}/documents")
     return stored
@@ -294,7 +294,7 @@ def discover_pending_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Everything the crawl still has to attempt, written as a list for the outside fetcher."""
     out = run_folder(spark, "discover_pending_downloads")
     pending = discovery.pending_downloads(_wanted(spark, folder), _t(spark, folder, "fetch_log"))
-    pending.write.mode("overwrite").parquet(out)
+    pending.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -319,11 +319,11 @@ def reachable_games(spark: SparkSession, folder: str) -> DataFrame:
         _league_accounts(spark, folder), lists, discovery.game_accounts(docs)
     )
     out = run_folder(spark, "reachable_games")
-    reached.write.mode("overwrite").parquet(f"{out}/reached")
+    reached.write.parquet(f"{out}/reached")
     reached = spark.read.parquet(f"{out}/reached")
-    discovery.unfetched_games(reached, docs.where(F.col("game_id").isNotNull())).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/pending")
+    discovery.unfetched_games(reached, docs.where(F.col("game_id").isNotNull())).write.parquet(
+        f"{out}/pending"
+    )
     return reached
 
 

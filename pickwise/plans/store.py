@@ -1,11 +1,11 @@
 """A match store that batches update in place: kept games plus aggregates folded from changes.
 
-Layout under the store's root folder:
+Layout under the store's root folder (A is one attempt at a batch):
 
-    candidates/batch=K/                  batch K's checked rows, one per game
-    changes/batch=K/                     games whose kept copy batch K set: new and old rows
-    tables/<table>/batch=K/bucket=B/     rows batch K wrote for bucket B of a table
-    commits/batch=K/                     commit record: for every (table, bucket), its folders
+    candidates/batch=K/attempt=A/                batch K's checked rows, one per game
+    changes/batch=K/attempt=A/                   games whose kept copy batch K set: new and old rows
+    tables/<table>/batch=K/attempt=A/bucket=B/   rows batch K wrote for bucket B of a table
+    commits/batch=K/attempt=A/                   commit record: every (table, bucket) and its folders
 
 Every table is split into buckets by a hash of its key, and a bucket is a short list of
 folders. A batch appends a folder to the buckets that only gain rows (new games, signed
@@ -13,8 +13,10 @@ aggregate deltas) and rewrites just the buckets where a kept copy is replaced, o
 list has grown past ``max_folders`` (compaction). So a batch costs in proportion to its own
 size, not to the history. The commit record lists the current folders of every bucket (at
 most tables x buckets x max_folders entries). Readers follow the newest complete record, so
-files of an interrupted batch are never read; running the batch again rewrites them and
-commits. A batch already committed is skipped; one that sets no kept copy changes nothing.
+files of an interrupted attempt are never read; running the batch again makes a new attempt
+and commits it. Nothing is ever overwritten or deleted: folders left by interrupted
+attempts are inert and can be removed by whoever operates the store. A batch already
+committed is skipped; one that sets no kept copy changes nothing.
 
 Games keep the copy fetched last (then the greatest file name), an order-free rule, so any
 batch boundaries give the same table. Aggregates are kept exact under replacement: a
@@ -24,6 +26,7 @@ batch's change set subtracts the old copy's contribution and adds the new copy's
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
@@ -49,17 +52,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def complete_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch numbers of ``folder/batch=K`` sub-folders whose write finished (``_SUCCESS``)."""
+def complete_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Finished batches under ``folder``: batch number to its first finished attempt folder.
+
+    A batch folder is ``folder/batch=K``; an attempt inside it, ``attempt=A``, is finished
+    when it holds ``_SUCCESS``. Replays of the same batch carry the same rows, so when
+    several attempts finished, the first by name stands for the batch.
+    """
     fs, p = _jfs(spark, folder)
     if not fs.exists(p):
-        return []
-    done = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+        return {}
+    done = {}
+    for batch in fs.listStatus(p):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch=")):
+            continue
+        attempts = sorted(
+            a.getPath().getName()
+            for a in fs.listStatus(batch.getPath())
+            if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+        )
+        for attempt in attempts:
+            if fs.exists(batch.getPath().suffix(f"/{attempt}/_SUCCESS")):
+                done[int(name.split("=", 1)[1])] = f"{folder.rstrip('/')}/{name}/{attempt}"
+                break
+    return dict(sorted(done.items()))
 
 
 def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
@@ -172,22 +189,23 @@ class MatchStore:
         return F.pmod(F.xxhash64(*table.key), F.lit(self.buckets)).cast("int")
 
     def committed(self) -> list[int]:
-        return complete_batches(self.spark, f"{self.root}/commits")
+        return list(complete_batches(self.spark, f"{self.root}/commits"))
 
-    def _state(self) -> dict[str, dict[int, list[int]]]:
-        done = self.committed()
+    def _state(self) -> dict[str, dict[int, list[str]]]:
+        """For every table and bucket, its current folders (``batch=K/attempt=A``)."""
+        done = complete_batches(self.spark, f"{self.root}/commits")
         if not done:
             return {}
-        record = self.spark.read.text(f"{self.root}/commits/batch={done[-1]}").first()[0]
-        return {t: {int(b): list(ks) for b, ks in m.items()} for t, m in json.loads(record).items()}
+        record = self.spark.read.text(done[max(done)]).first()[0]
+        return {t: {int(b): list(fs) for b, fs in m.items()} for t, m in json.loads(record).items()}
 
     def _read_folders(self, table: _Table, state, buckets=None) -> DataFrame:
         """Raw rows of a table's folders (all buckets, or the given ones), with ``_bucket``."""
         current = state.get(table.name, {})
         paths = [
-            f"{self.root}/tables/{table.name}/batch={k}/bucket={b}"
+            f"{self.root}/tables/{table.name}/{folder}/bucket={b}"
             for b in sorted(current if buckets is None else set(buckets) & set(current))
-            for k in current[b]
+            for folder in current[b]
         ]
         if not paths:
             empty = self.spark.createDataFrame([], table.ddl)
@@ -232,12 +250,12 @@ class MatchStore:
         # At most ``buckets`` values: small enough to bring to the driver.
         return sorted(int(r[0]) for r in df.select("_bucket").distinct().collect())
 
-    def _changes(self, batch_rows: DataFrame, state, batch: int) -> DataFrame:
+    def _changes(self, batch_rows: DataFrame, state, folder: str) -> DataFrame:
         games_table = TABLES["accepted"]
         candidates = ingest_games(match_rows(batch_rows)).select(*STORED_GAME_COLUMNS)
         candidates = candidates.withColumn("_bucket", self._bucket(games_table))
-        staged = f"{self.root}/candidates/batch={batch}"
-        candidates.write.mode("overwrite").parquet(staged)
+        staged = f"{self.root}/candidates/{folder}"
+        candidates.write.parquet(staged)
         candidates = self.spark.read.parquet(staged)
         buckets = self._buckets_of(candidates)
         current = self._read_folders(TABLES["accepted"], state, buckets).unionByName(
@@ -249,8 +267,8 @@ class MatchStore:
         newer = F.col("old").isNull() | (
             F.struct("new.fetched_at", "new.source_file") > F.struct("old.fetched_at", "old.source_file")
         )
-        path = f"{self.root}/changes/batch={batch}"
-        joined.where(newer).write.mode("overwrite").parquet(path)
+        path = f"{self.root}/changes/{folder}"
+        joined.where(newer).write.parquet(path)
         return self.spark.read.parquet(path)
 
     def _batch_rows(self, table: _Table, changes: DataFrame, state) -> tuple[DataFrame, set[int]]:
@@ -290,22 +308,21 @@ class MatchStore:
         if done and batch < done[-1]:
             raise ValueError(f"batch {batch} arrives after committed batch {done[-1]}")
         state = self._state()
-        changes = self._changes(batch_rows, state, batch)
-        new_state = {t.name: {b: list(ks) for b, ks in state.get(t.name, {}).items()} for t in self.tables}
+        folder = f"batch={batch}/attempt={uuid.uuid4().hex}"
+        changes = self._changes(batch_rows, state, folder)
+        new_state = {t.name: {b: list(fs) for b, fs in state.get(t.name, {}).items()} for t in self.tables}
         for table in self.tables:
             rows, whole = self._batch_rows(table, changes, state)
-            out = f"{self.root}/tables/{table.name}/batch={batch}"
-            rows.withColumnRenamed("_bucket", "bucket").write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(out)
+            out = f"{self.root}/tables/{table.name}/{folder}"
+            rows.withColumnRenamed("_bucket", "bucket").write.partitionBy("bucket").parquet(out)
             written = {int(b) for b in subfolders(self.spark, out, "bucket=")}
             buckets = new_state[table.name]
             for b in whole - written:
                 buckets.pop(b, None)
             for b in written:
-                buckets[b] = [batch] if b in whole else buckets.get(b, []) + [batch]
-        record = json.dumps({t: {str(b): ks for b, ks in sorted(m.items())} for t, m in new_state.items()})
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{self.root}/commits/batch={batch}")
+                buckets[b] = [folder] if b in whole else buckets.get(b, []) + [folder]
+        record = json.dumps({t: {str(b): fs for b, fs in sorted(m.items())} for t, m in new_state.items()})
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(
+            f"{self.root}/commits/{folder}"
+        )
         return True

@@ -11,10 +11,12 @@ dropped for lateness, so no watermark is involved.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pickwise.plans.store import MatchStore
+from pickwise.plans.store import MatchStore, complete_batches
 from pickwise.sources.sinks import write_counter_stats
 from pickwise.sources.tables import SCHEMAS
 
@@ -38,16 +40,24 @@ def start_match_ingest(
 ) -> StreamingQuery:
     """Start folding arriving match files into ``store``.
 
-    With ``publish_stats_to``, every epoch that changed something also rewrites the
-    recommender's statistics text file there from the store's current pair statistics.
+    With ``publish_stats_to``, every epoch that changed something also publishes the
+    recommender's statistics text file from the store's current pair statistics, as a new
+    ``batch=K/attempt=A`` folder there; ``latest_published`` finds the newest.
     """
 
     def fold(batch: DataFrame, epoch: int) -> None:
         changed = store.merge_batch(batch, epoch)
         if changed and publish_stats_to:
-            write_counter_stats(store.counter_stats(), publish_stats_to)
+            folder = f"{publish_stats_to}/batch={epoch}/attempt={uuid.uuid4().hex}"
+            write_counter_stats(store.counter_stats(), folder)
 
     writer = match_file_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(fold)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def latest_published(spark: SparkSession, publish_stats_to: str) -> str | None:
+    """Folder of the newest finished statistics file published by ``start_match_ingest``."""
+    done = complete_batches(spark, publish_stats_to)
+    return done[max(done)] if done else None

@@ -1,13 +1,16 @@
 """Pick requests as a stream, answered against fixed pair statistics.
 
 Each micro-batch of saved requests is validated and joined to the top-counter table (at
-most 999 x k rows, broadcast). Answers and answer documents of epoch K are written to
-``answers/batch=K`` and ``documents/batch=K``, overwriting any earlier attempt of the same
-epoch, and a replayed epoch reads the same requests, so every request is answered once.
+most 999 x k rows, broadcast). Answers and answer documents of epoch K are written to a new
+``answers/batch=K/attempt=A`` and ``documents/batch=K/attempt=A``. A replayed epoch reads
+the same requests, and readers take one finished attempt per epoch, so every request is
+answered once; nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,10 +35,11 @@ def start_request_answers(
     top = top.cache()
 
     def answer(batch: DataFrame, epoch: int) -> None:
+        folder = f"batch={epoch}/attempt={uuid.uuid4().hex}"
         answers = answer_requests(validate_requests(requests(batch)), top)
-        answers.write.mode("overwrite").parquet(f"{out}/answers/batch={epoch}")
-        stored = spark.read.parquet(f"{out}/answers/batch={epoch}")
-        write_answer_documents(answer_documents(stored), f"{out}/documents/batch={epoch}")
+        answers.write.parquet(f"{out}/answers/{folder}")
+        stored = spark.read.parquet(f"{out}/answers/{folder}")
+        write_answer_documents(answer_documents(stored), f"{out}/documents/{folder}")
 
     reader = spark.readStream.schema(SCHEMAS["pick_requests"])
     if max_files_per_trigger:
@@ -47,8 +51,7 @@ def start_request_answers(
 
 def answered(spark: SparkSession, out: str) -> DataFrame:
     """All answer rows written so far by completed epochs."""
-    epochs = complete_batches(spark, f"{out}/answers")
-    paths = [f"{out}/answers/batch={k}" for k in epochs]
+    paths = list(complete_batches(spark, f"{out}/answers").values())
     if not paths:
         return spark.createDataFrame(
             [],

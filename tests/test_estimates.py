@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import table_folder
+from paths import table_folder
 from pyspark.sql import functions as F
 
 from pickwise.operators import counters, estimates

@@ -126,7 +126,7 @@ def test_pick_order_does_not_change_keys(spark):
 
 
 def test_laws_on_real_tables(spark):
-    from conftest import table_folder
+    from paths import table_folder
 
     docs = src.read_table(spark, table_folder("sf0.001"), "match_docs")
     g = games.ingest_games(src.match_rows(docs)).cache()

@@ -2,7 +2,7 @@
 
 import math
 
-from conftest import table_folder
+from paths import table_folder
 from pyspark.sql import functions as F
 
 from pickwise.plans import jobs

@@ -1,7 +1,7 @@
 """Plan shape: built-in expressions only, no Cartesian products, pruned and limited scans."""
 
 import pytest
-from conftest import table_folder
+from paths import table_folder
 
 from pickwise.plans import jobs
 from pickwise.plans.reference_sql import reference_sql_jobs

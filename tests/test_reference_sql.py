@@ -4,7 +4,7 @@ import os
 
 import pytest
 from compare import duckdb_rows, same_rows, spark_rows
-from conftest import table_folder
+from paths import table_folder
 
 from pickwise.plans import jobs
 from pickwise.plans.reference_sql import reference_sql, reference_sql_jobs
