@@ -221,3 +221,33 @@ def request_reject_summary(validated: DataFrame) -> DataFrame:
     return validated.groupBy(
         F.coalesce("reject_reason", F.lit("accepted")).alias("reason")
     ).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def answer_coverage(answers: DataFrame, supported: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per enemy named in accepted requests: how often it was asked for and left unanswered.
+
+    ``answers`` are rows of ``answer_requests``; ``supported`` are the candidate pairs (at
+    least the minimum games). ``placeholder_requests`` counts requests where the enemy got
+    only the no-counter row; ``supported_counters`` how many candidates it has at all.
+    """
+    firsts = answers.where(F.col("reject_reason").isNull() & (F.col("rank") == 1))
+    asked = firsts.groupBy("adversary_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum((F.col("champion_id") == 0).cast("bigint")).alias("placeholder_requests"),
+    )
+    candidates = supported.select("adversary_id", "champion_id").distinct().groupBy("adversary_id").agg(
+        F.count(F.lit(1)).alias("supported_counters")
+    )
+    joined = asked.join(candidates, "adversary_id", "left").join(
+        F.broadcast(roster.select(F.col("champion_id").alias("adversary_id"), "name")), "adversary_id", "left"
+    )
+    return joined.select(
+        "adversary_id",
+        "name",
+        "requests",
+        "placeholder_requests",
+        F.coalesce("supported_counters", F.lit(0)).cast("bigint").alias("supported_counters"),
+        (F.lit(100.0) * (F.col("requests") - F.col("placeholder_requests")) / F.col("requests")).alias(
+            "answered_pct"
+        ),
+    )

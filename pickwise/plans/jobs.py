@@ -371,3 +371,11 @@ def learned_counter_picks(spark: SparkSession, folder: str) -> DataFrame:
     return draft_model.learned_counter_picks(
         spark, _games(spark, folder), _validated(spark, folder), _roster(spark, folder)
     )
+
+
+def answer_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the outside statistics leave requested enemies without counters."""
+    stats = _outside_stats(spark, folder)
+    answers = recommend.answer_requests(_validated(spark, folder), counters.top_counters(stats))
+    supported = counters.supported_counters(stats)
+    return recommend.answer_coverage(answers, supported, _roster(spark, folder))
