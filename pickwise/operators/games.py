@@ -78,6 +78,15 @@ def participant_outcomes(games: DataFrame) -> DataFrame:
     ).select("game_id", "team_id", "champion_id", F.col("t.win").alias("win"))
 
 
+def champion_results(outcomes: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each pick's champion name next to its outcome; repeats kept, unknown ids dropped.
+
+    The roster is one catalog release (a bounded table) and is broadcast.
+    """
+    names = F.broadcast(roster.select("champion_id", "name"))
+    return outcomes.join(names, "champion_id", "inner").select("name", "win")
+
+
 def union_outcomes(*outcome_tables: DataFrame) -> DataFrame:
     """Concatenate outcome tables, keeping every copy."""
     return reduce(DataFrame.unionByName, outcome_tables)

@@ -179,11 +179,13 @@ def read_recommendations(documents: DataFrame) -> DataFrame:
     )
 
 
-def answer_report(answers: DataFrame, roster: DataFrame, image_base: str = "") -> DataFrame:
+def answer_report(
+    answers: DataFrame, roster: DataFrame, image_base: str = "", empty_label: str = PLACEHOLDER_LABEL
+) -> DataFrame:
     """Display rows: names, image links and a two-decimal percentage for every suggestion.
 
-    Placeholders show ``PLACEHOLDER_LABEL``, image ``#`` and 0.00. Ids missing from the
-    roster keep their row with null name and image.
+    Placeholders show ``empty_label``, image ``#`` and 0.00. Ids missing from the roster
+    keep their row with null name and image.
     """
     rows = answers.where(F.col("reject_reason").isNull() & F.col("slot").isNotNull())
     names = F.broadcast(roster.select("champion_id", "name", "image_file"))
@@ -209,7 +211,7 @@ def answer_report(answers: DataFrame, roster: DataFrame, image_base: str = "") -
         "adversary_image",
         "rank",
         "champion_id",
-        F.when(placeholder, F.lit(PLACEHOLDER_LABEL)).otherwise(F.col("_name")).alias("champion_name"),
+        F.when(placeholder, F.lit(empty_label)).otherwise(F.col("_name")).alias("champion_name"),
         F.when(placeholder, F.lit(PLACEHOLDER_IMAGE)).otherwise(F.col("_image")).alias("champion_image"),
         F.when(placeholder, F.lit("0.00")).otherwise(two_decimals(F.col("win_pct"))).alias("win_pct_text"),
         "wins",

@@ -53,8 +53,13 @@ def team_win_rates(games: DataFrame) -> DataFrame:
     return agg.withColumn("win_pct", F.lit(100.0) * F.col("wins") / F.col("games"))
 
 
-def top_counter_teams(matchups: DataFrame, k: int = 1) -> DataFrame:
-    """Per losing line-up, the ``k`` line-ups that beat it most often (ties: smaller key)."""
+def top_counter_teams(matchups: DataFrame, k: int = 1, loser_keys: list[int] | None = None) -> DataFrame:
+    """Per losing line-up, the ``k`` line-ups that beat it most often (ties: smaller key).
+
+    Ranks by count with no minimum; ``loser_keys`` limits the result to those line-ups.
+    """
+    if loser_keys is not None:
+        matchups = matchups.where(F.col("loser_key").isin(list(loser_keys)))
     order = Window.partitionBy("loser_key").orderBy(F.col("wins").desc(), F.col("winner_key").asc())
     ranked = matchups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked

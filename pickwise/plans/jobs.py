@@ -138,9 +138,7 @@ def participant_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def champion_results(spark: SparkSession, folder: str) -> DataFrame:
-    outcomes = participant_outcomes(spark, folder)
-    roster = F.broadcast(_roster(spark, folder).select("champion_id", "name"))
-    return outcomes.join(roster, "champion_id", "inner").select("name", "win")
+    return games.champion_results(participant_outcomes(spark, folder), _roster(spark, folder))
 
 
 def team_compositions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """Readers for the raw documents and writers for the files the jobs produce."""
 
 from pickwise.sources.tables import read_table
+from pickwise.sources.api_files import (
+    read_catalog_files,
+    read_featured_files,
+    read_league_files,
+    read_match_list_files,
+    read_player_files,
+)
 from pickwise.sources.matches import match_rows, read_match_docs, read_match_files
 from pickwise.sources.crawl import (
     accounts,
@@ -22,6 +29,11 @@ from pickwise.sources.sinks import (
 )
 
 __all__ = [
+    "read_catalog_files",
+    "read_featured_files",
+    "read_league_files",
+    "read_match_list_files",
+    "read_player_files",
     "accounts",
     "champions",
     "counter_stat_lines",
