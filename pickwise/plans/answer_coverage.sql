@@ -22,6 +22,8 @@ top AS (
 parsed AS (
     SELECT request_file,
            CASE WHEN json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+                 AND regexp_full_match(
+                     regexp_replace(body, '"[^"\\]*(\\.[^"\\]*)*"', '', 'g'), '\s*\[[\s,]*\]\s*')
                 THEN from_json(body, '["VARCHAR"]') END AS raw_ids
     FROM pick_requests
 ),

@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# A JSON string literal, written so that the regex engine loops per escape, not per
+# character; and what an array of strings leaves once its string literals are removed.
+STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+ARRAY_SKELETON = r"^\s*\[[\s,]*\]\s*$"
+
+
 def requests(pick_requests: DataFrame) -> DataFrame:
     """One row per request with ``raw_ids``, the body parsed as a JSON array of strings.
 
     Escapes are decoded and nothing is trimmed; a null body, the JSON null or a body that
-    is not an array gives null, and "[]" gives an empty array.
+    is not an array of strings gives null (the JSON reader alone would turn numbers into
+    text), and "[]" gives an empty array.
     """
-    return pick_requests.select(
-        "request_file", F.from_json("body", "array<string>").alias("raw_ids")
-    )
+    only_strings = F.regexp_replace("body", STRING_LITERAL, "").rlike(ARRAY_SKELETON)
+    parsed = F.when(only_strings, F.from_json("body", "array<string>"))
+    return pick_requests.select("request_file", parsed.alias("raw_ids"))
 
 
 def read_request_files(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pickwise.functions import rstrip_space
 
 _INTEGER = r"^-?[0-9]{1,18}$"
-_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
 STAT_COLUMNS = ["adversary_id", "champion_id", "win_pct", "wins", "games"]
 

@@ -37,6 +37,16 @@ def test_reject_reasons(spark):
     assert got[12][1] == [19, 51]
 
 
+def test_only_arrays_of_strings_are_read(spark):
+    bodies = ["[1]", '["1",2]', '{"a":1}', '"5"', '["1" "2"]', '[ "a\\"b" , "c" ]',
+              "[" + ",".join(f'"{i % 999 + 1}"' for i in range(20000)) + "]"]
+    rows = src.requests(pick_requests(spark, bodies)).orderBy("request_file").collect()
+    assert [r.raw_ids for r in rows[:5]] == [None] * 5
+    assert rows[5].raw_ids == ['a"b', "c"]
+    assert len(rows[6].raw_ids) == 20000
+    assert _validated(spark, bodies[-1:]).first().reject_reason == "too_many"
+
+
 def test_full_width_digits_are_decoded_not_trimmed(spark):
     row = src.requests(pick_requests(spark, ['["\\uff11\\uff19", " 7 "]'])).first()
     assert row.raw_ids == ["１９", " 7 "]
