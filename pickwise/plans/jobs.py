@@ -76,22 +76,27 @@ def read_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_league_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed player of every league snapshot, names exactly as stored."""
     return src.league_entries(_t(spark, folder, "league_docs"))
 
 
 def read_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Player key (the player file's name, not decoded) to account and summoner id."""
     return _accounts(spark, folder)
 
 
 def read_match_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (account, game) pairs over all match-list pages; the account is the file name."""
     return src.match_lists(_t(spark, folder, "match_list_entries"))
 
 
 def read_featured_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Game ids of every featured-games snapshot, repeats kept: a second source of games to fetch."""
     return src.featured_game_ids(_t(spark, folder, "featured_game_docs"))
 
 
 def read_champions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per champion of every catalog release, the id taken from each entry."""
     return src.champions(_t(spark, folder, "champion_catalog"))
 
 
@@ -104,6 +109,7 @@ def read_counter_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved pick requests with their raw id strings, as the picker stored them."""
     return src.requests(_t(spark, folder, "pick_requests"))
 
 
@@ -126,22 +132,27 @@ def union_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept game's teams with their stored outcome."""
     return games.match_teams(read_matches(spark, folder))
 
 
 def match_participants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept game's participants with their champion pick."""
     return games.match_participants(read_matches(spark, folder))
 
 
 def participant_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each participant with its team's outcome, teams matched within the same game only."""
     return games.participant_outcomes(read_matches(spark, folder))
 
 
 def champion_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Champion names next to outcomes, newest catalog release; ids it lacks are dropped."""
     return games.champion_results(participant_outcomes(spark, folder), _roster(spark, folder))
 
 
 def team_compositions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's sorted picks per game and outcome, under an order-free line-up key."""
     return games.team_compositions(participant_outcomes(spark, folder))
 
 
@@ -159,6 +170,7 @@ def ingest_match_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Games accepted and rejected per reason, plus match rows without a game id."""
     docs = _t(spark, folder, "match_docs")
     return games.game_reject_summary(
         _games(spark, folder), docs.where(F.col("game_id").isNull())
@@ -166,10 +178,12 @@ def game_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_match_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Games stored in more than one match file: the copies that must count once."""
     return games.duplicate_match_files(_t(spark, folder, "match_docs"))
 
 
 def unknown_champion_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Picked champion ids the newest catalog lacks, whose names can't be shown."""
     return games.unknown_champion_ids(read_matches(spark, folder), _roster(spark, folder))
 
 
@@ -177,6 +191,7 @@ def unknown_champion_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The five member champions of every line-up key of an accepted game."""
     return teams.team_members(teams.game_team_keys(_games(spark, folder)))
 
 
@@ -188,10 +203,12 @@ def team_matchup_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Games, wins and win percentage of every line-up over accepted games."""
     return teams.team_win_rates(_games(spark, folder))
 
 
 def counter_team_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every line-up that lost, the line-up that beat it most often, with names."""
     matchups = teams.team_matchups(_games(spark, folder))
     return teams.counter_team_suggestions(matchups, _roster(spark, folder))
 
@@ -208,22 +225,27 @@ def counter_stats_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def counter_stats_by_patch(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair statistics split by game patch, to read counters for the current patch."""
     return counters.counter_stats_by_patch(_games(spark, folder))
 
 
 def champion_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall games, wins, win percentage and pick share of every champion."""
     return counters.champion_win_rates(_games(spark, folder), _roster(spark, folder))
 
 
 def supported_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Outside pair statistics backed by at least 30 games."""
     return counters.supported_counters(_outside_stats(spark, folder))
 
 
 def top_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every enemy's five best counters by stored win percentage over at least 30 games."""
     return counters.top_counters(_outside_stats(spark, folder))
 
 
 def stats_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Outside and computed pair statistics side by side, pair by pair."""
     computed = counters.counter_stats(_games(spark, folder))
     return counters.stats_source_comparison(_outside_stats(spark, folder), computed)
 
@@ -232,14 +254,17 @@ def stats_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests checked against the picker's rules, with their ids as numbers when accepted."""
     return _validated(spark, folder)
 
 
 def request_adversaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The enemies of every accepted request, numbered in ascending id order."""
     return recommend.request_adversaries(_validated(spark, folder))
 
 
 def request_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests accepted and rejected per reason."""
     return recommend.request_reject_summary(_validated(spark, folder))
 
 
@@ -266,6 +291,7 @@ def answer_requests_from_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers as the results page shows them: names, image links, two-decimal percentages."""
     answers = recommend.answer_requests(
         _validated(spark, folder), counters.top_counters(_outside_stats(spark, folder))
     )
@@ -276,14 +302,17 @@ def answer_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def league_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """League players resolved to accounts through player files keyed by name (spaces as %20)."""
     return _league_accounts(spark, folder)
 
 
 def league_game_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct games played by any league account: the matches the crawl wants."""
     return _league_games(spark, folder)
 
 
 def candidate_game_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known game id, marked by source: league match lists, featured snapshots."""
     featured = src.featured_game_ids(_t(spark, folder, "featured_game_docs"))
     return discovery.candidate_game_ids(_league_games(spark, folder), featured)
 
@@ -297,14 +326,17 @@ def discover_pending_downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def download_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per resource kind, wanted downloads that succeeded, failed for good or are pending."""
     return discovery.download_progress(spark, _wanted(spark, folder), _t(spark, folder, "fetch_log"))
 
 
 def failed_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Resources whose every attempt failed (never retried), with their last error."""
     return discovery.failed_downloads(_t(spark, folder, "fetch_log"))
 
 
 def account_game_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct games and the span of game times per account, to size the crawl and its skew."""
     return discovery.account_game_counts(src.match_list_rows(_t(spark, folder, "match_list_entries")))
 
 
@@ -329,6 +361,7 @@ def reachable_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_league_game_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct games of league accounts (HyperLogLog), and the exact account count."""
     accounts = _league_accounts(spark, folder)
     estimate = estimates.approx_distinct_games(_league_games(spark, folder))
     exact_accounts = accounts.agg(F.count_distinct("account_id").alias("accounts"))
@@ -341,14 +374,17 @@ def approx_league_game_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_games_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct games per account (HyperLogLog), for skew checks on huge crawls."""
     return estimates.approx_games_per_account(src.match_list_rows(_t(spark, folder, "match_list_entries")))
 
 
 def approx_champion_pair_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Games and wins per champion pair from a count-min sketch: never under, at most 0.1% of all games over."""
     return estimates.approx_champion_pair_games(_games(spark, folder))
 
 
 def sampled_counter_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair win rates over a hash sample of 10% of the games, with Wilson intervals."""
     return estimates.sampled_counter_stats(_games(spark, folder))
 
 
