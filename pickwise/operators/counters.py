@@ -74,13 +74,14 @@ def supported_counters(
 def top_counters(stats: DataFrame, k: int = 5, min_games: int = 30) -> DataFrame:
     """Per enemy, its ``k`` best counters among pairs with at least ``min_games`` games.
 
-    Identical statistic rows count once. Ranking: win_pct desc, games desc, champion_id.
-    The row-number filter plans as a window group limit, so each task keeps only its
-    local top ``k`` per enemy before the shuffle.
+    Identical statistic rows count once. Ranking: win_pct desc, games desc, champion_id;
+    differing lines of one pair that tie on all three are ordered by wins, so the ranks
+    are the same in every recomputation. The row-number filter plans as a window group
+    limit, so each task keeps only its local top ``k`` per enemy before the shuffle.
     """
     candidates = supported_counters(stats.distinct(), min_games)
     order = Window.partitionBy("adversary_id").orderBy(
-        F.col("win_pct").desc(), F.col("games").desc(), F.col("champion_id").asc()
+        F.col("win_pct").desc(), F.col("games").desc(), F.col("champion_id").asc(), F.col("wins").desc()
     )
     ranked = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("adversary_id", "rank", "champion_id", "win_pct", "wins", "games")

@@ -15,7 +15,7 @@ top AS (
     SELECT * FROM (
         SELECT adversary_id, champion_id, win_pct, wins, games,
                row_number() OVER (PARTITION BY adversary_id
-                                  ORDER BY win_pct DESC, games DESC, champion_id) AS rank
+                                  ORDER BY win_pct DESC, games DESC, champion_id, wins DESC) AS rank
         FROM candidates
     ) WHERE rank <= 5
 ),
