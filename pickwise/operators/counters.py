@@ -8,7 +8,7 @@ games(a, b) = games(b, a) = wins(a, b) + wins(b, a).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions import MAX_CHAMPION_ID, MIN_CHAMPION_ID, patch_of
@@ -16,47 +16,75 @@ from pickwise.functions import MAX_CHAMPION_ID, MIN_CHAMPION_ID, patch_of
 STAT_COLUMNS = ["adversary_id", "champion_id", "win_pct", "wins", "games"]
 
 
-def _pair(adversary: Column, champion: Column, win: int) -> Column:
-    return F.struct(
-        adversary.alias("adversary_id"), champion.alias("champion_id"), F.lit(win).alias("win")
+def winner_pairs(games: DataFrame, *keep: str) -> DataFrame:
+    """One row per accepted game, winner pick c and loser pick a: (adversary a, champion c).
+
+    Each side's repeats are removed first. Only this direction is expanded (25 rows per
+    game, by two generators in the scan's stage); the other direction follows from the
+    aggregated counts, see ``fold_both_ways``.
+    """
+    accepted = games.where(F.col("reject_reason").isNull()).select(
+        *keep, F.array_distinct("winner_ids").alias("_won"), F.array_distinct("loser_ids").alias("_lost")
+    )
+    return accepted.select(*keep, F.explode("_won").alias("champion_id"), "_lost").select(
+        *keep, F.explode("_lost").alias("adversary_id"), "champion_id"
     )
 
 
-def pair_contributions(games: DataFrame, *keep: str) -> DataFrame:
-    """One row per (game, adversary_id, champion_id) with ``win`` 1 or 0; accepted games only.
+def fold_both_ways(beaten: DataFrame, *keys: str, count: str = "beaten") -> DataFrame:
+    """Pair statistics from counts of champion c beating adversary a (column ``count``).
 
-    The 50 rows of a game are built inside the row and stay in the same stage as the
-    partial aggregate that consumes them, so they never reach a shuffle.
+    Each count n adds n wins and n games to (a, c) and n games to (c, a). The input has
+    at most one row per pair (999 x 999), so this second aggregation is small.
     """
-    won = F.array_distinct("winner_ids")
-    lost = F.array_distinct("loser_ids")
-    wins = F.flatten(F.transform(won, lambda c: F.transform(lost, lambda a: _pair(a, c, 1))))
-    losses = F.flatten(F.transform(lost, lambda a: F.transform(won, lambda c: _pair(c, a, 0))))
-    return games.where(F.col("reject_reason").isNull()).select(
-        *keep, F.inline(F.concat(wins, losses))
+    n = F.col(count)
+    both = beaten.select(
+        *keys,
+        F.inline(
+            F.array(
+                F.struct(F.col("adversary_id"), F.col("champion_id"), n.alias("wins"), n.alias("games")),
+                F.struct(
+                    F.col("champion_id").alias("adversary_id"),
+                    F.col("adversary_id").alias("champion_id"),
+                    (n * 0).alias("wins"),
+                    n.alias("games"),
+                ),
+            )
+        ),
+    )
+    return both.groupBy(*keys, "adversary_id", "champion_id").agg(
+        F.sum("wins").cast("bigint").alias("wins"), F.sum("games").cast("bigint").alias("games")
     )
 
 
+def pair_rows(games: DataFrame, *keep: str) -> DataFrame:
+    """Both directions at row level: per game and ordered pair, ``win`` 1 or 0 (50 rows a game)."""
+    both = F.array(
+        F.struct(F.col("adversary_id"), F.col("champion_id"), F.lit(1).alias("win")),
+        F.struct(
+            F.col("champion_id").alias("adversary_id"), F.col("adversary_id").alias("champion_id"), F.lit(0).alias("win")
+        ),
+    )
+    return winner_pairs(games, *keep).select(*keep, F.inline(both))
+
+
 def with_win_pct(df: DataFrame) -> DataFrame:
     return df.withColumn("win_pct", F.lit(100.0) * F.col("wins") / F.col("games"))
 
 
 def counter_stats(games: DataFrame) -> DataFrame:
     """Games met and wins for every ordered champion pair over the accepted games."""
-    agg = pair_contributions(games).groupBy("adversary_id", "champion_id").agg(
-        F.sum("win").cast("bigint").alias("wins"), F.count(F.lit(1)).alias("games")
-    )
-    return with_win_pct(agg).select(*STAT_COLUMNS)
+    beaten = winner_pairs(games).groupBy("adversary_id", "champion_id").agg(F.count(F.lit(1)).alias("beaten"))
+    return with_win_pct(fold_both_ways(beaten)).select(*STAT_COLUMNS)
 
 
 def counter_stats_by_patch(games: DataFrame) -> DataFrame:
     """``counter_stats`` split by game patch (the first two fields of the game version)."""
-    agg = (
-        pair_contributions(games.withColumn("patch", patch_of(F.col("game_version"))), "patch")
-        .groupBy("patch", "adversary_id", "champion_id")
-        .agg(F.sum("win").cast("bigint").alias("wins"), F.count(F.lit(1)).alias("games"))
+    patched = games.withColumn("patch", patch_of(F.col("game_version")))
+    beaten = winner_pairs(patched, "patch").groupBy("patch", "adversary_id", "champion_id").agg(
+        F.count(F.lit(1)).alias("beaten")
     )
-    return with_win_pct(agg).select(
+    return with_win_pct(fold_both_ways(beaten, "patch")).select(
         "patch", "adversary_id", "champion_id", "wins", "games", "win_pct"
     )
 
@@ -101,10 +129,12 @@ def champion_win_rates(games: DataFrame, roster: DataFrame) -> DataFrame:
     """
     won = F.array_distinct("winner_ids")
     sides = F.array_union(won, F.array_distinct("loser_ids"))
-    rows = games.where(F.col("reject_reason").isNull()).select(
-        F.explode(F.concat(F.transform(sides, lambda c: F.struct(c.alias("champion_id"), F.array_contains(won, c).alias("won"))),
-                           F.array(F.struct(F.lit(None).cast("bigint").alias("champion_id"), F.lit(False).alias("won"))))).alias("s")
-    ).select("s.*")
+    played = games.where(F.col("reject_reason").isNull()).select(
+        won.alias("_won"), F.explode(F.concat(sides, F.array(F.lit(None).cast("bigint")))).alias("champion_id")
+    )
+    rows = played.select(
+        "champion_id", F.coalesce(F.array_contains("_won", F.col("champion_id")), F.lit(False)).alias("won")
+    )
     per_champion = rows.groupBy("champion_id").agg(
         F.count(F.lit(1)).alias("games"), F.sum(F.col("won").cast("bigint")).alias("wins")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.operators.counters import pair_contributions
+from pickwise.operators.counters import counter_stats, pair_rows
 
 # Relative standard errors: 0.5% for a single total, 1% per account.
 TOTAL_RSD = 0.005
@@ -48,7 +48,7 @@ def _cells(width: int, depth: int):
 
 def pair_games_sketch(games: DataFrame, width: int = SKETCH_WIDTH, depth: int = SKETCH_DEPTH) -> DataFrame:
     """Count-min sketch of games and wins per ordered champion pair: (row, cell, games, wins)."""
-    contributions = pair_contributions(games)
+    contributions = pair_rows(games)
     hits = contributions.select(F.explode(_cells(width, depth)).alias("c"), "win")
     return hits.groupBy("c.row", "c.cell").agg(
         F.count(F.lit(1)).alias("games"), F.sum("win").cast("bigint").alias("wins")
@@ -63,7 +63,7 @@ def approx_champion_pair_games(
     The sketch has at most ``width`` x ``depth`` rows, so it is broadcast to the pairs.
     """
     sketch = pair_games_sketch(games, width, depth)
-    pairs = pair_contributions(games).select("adversary_id", "champion_id").distinct()
+    pairs = pair_rows(games).select("adversary_id", "champion_id").distinct()
     lookups = pairs.select("adversary_id", "champion_id", F.explode(_cells(width, depth)).alias("c")).select(
         "adversary_id", "champion_id", "c.row", "c.cell"
     )
@@ -87,9 +87,11 @@ def sampled_games(games: DataFrame, fraction: float, seed: int = 17) -> DataFram
 
 def sampled_counter_stats(games: DataFrame, fraction: float = 0.1, seed: int = 17, z: float = 1.96) -> DataFrame:
     """Pair win rates over a sample of games, with a Wilson interval and scaled-up counts."""
-    sample = sampled_games(games, fraction, seed)
-    agg = pair_contributions(sample).groupBy("adversary_id", "champion_id").agg(
-        F.count(F.lit(1)).alias("sampled_games"), F.sum("win").cast("bigint").alias("sampled_wins")
+    agg = counter_stats(sampled_games(games, fraction, seed)).select(
+        "adversary_id",
+        "champion_id",
+        F.col("games").alias("sampled_games"),
+        F.col("wins").alias("sampled_wins"),
     )
     n = F.col("sampled_games").cast("double")
     p = F.col("sampled_wins") / n

@@ -37,7 +37,14 @@ def keep_latest_copy(rows: DataFrame, key: str = "game_id") -> DataFrame:
 
 
 def read_matches(rows: DataFrame) -> DataFrame:
-    """Match rows (see ``sources.match_rows``) reduced to one copy per game."""
+    """Match rows (see ``sources.match_rows``) reduced to one copy per game.
+
+    Teams keep (teamId, win) and picks (teamId, championId), element order and nulls kept.
+    """
+    picks = F.transform(
+        "participants",
+        lambda p: F.struct(p["teamId"].alias("teamId"), p["championId"].alias("championId")),
+    )
     return keep_latest_copy(rows).select(
         "game_id",
         "source_file",
@@ -45,7 +52,7 @@ def read_matches(rows: DataFrame) -> DataFrame:
         "game_creation",
         "queue_id",
         "teams",
-        "participants",
+        picks.alias("participants"),
     )
 
 
@@ -99,7 +106,7 @@ def team_compositions(outcomes: DataFrame) -> DataFrame:
     Input partitioned on ``game_id`` (as ``read_matches`` leaves it) needs no new shuffle.
     """
     grouped = outcomes.groupBy("game_id", "team_id", "win").agg(
-        F.array_sort(F.collect_list("champion_id")).alias("champion_ids"),
+        F.sort_array(F.collect_list("champion_id")).alias("champion_ids"),
         F.count(F.lit(1)).alias("_members"),
     )
     return grouped.select(
@@ -115,16 +122,8 @@ def _is_win(team: Column) -> Column:
     return F.coalesce(team["win"] == F.lit("Win"), F.lit(False))
 
 
-def _picks_of(team: Column) -> Column:
-    return F.filter("participants", lambda p: p["teamId"] == team["teamId"])
-
-
-def _side_ok(team: Column) -> Column:
-    picks = _picks_of(team)
-    return F.coalesce(
-        (F.size(picks) == TEAM_SIZE) & F.forall(picks, lambda p: is_champion_id(p["championId"])),
-        F.lit(False),
-    )
+def _side_ok(ids: Column) -> Column:
+    return F.coalesce((F.size(ids) == TEAM_SIZE) & F.forall(ids, is_champion_id), F.lit(False))
 
 
 def check_games(rows: DataFrame) -> DataFrame:
@@ -133,31 +132,39 @@ def check_games(rows: DataFrame) -> DataFrame:
     reject_reason is the first failing check: ``team_count`` unless exactly two teams with
     different teamId; ``winner_count`` unless exactly one has win "Win" (case-sensitive,
     anything else loses); ``bad_team`` unless both teamIds have five picks, all in 1-999.
+    Each side's picks are filtered once; ids come out by field access and are sorted
+    natively, which keeps the per-row work to two filters and two range checks.
     """
     first = F.try_element_at("teams", F.lit(1))
     second = F.try_element_at("teams", F.lit(2))
-    two_teams = F.coalesce(
-        (F.size("teams") == 2) & (first["teamId"] != second["teamId"]), F.lit(False)
+    sides = rows.select(
+        "*",
+        first.alias("_t1"),
+        second.alias("_t2"),
+    ).select(
+        "*",
+        F.filter("participants", lambda p: p["teamId"] == F.col("_t1.teamId"))["championId"].alias("_ids1"),
+        F.filter("participants", lambda p: p["teamId"] == F.col("_t2.teamId"))["championId"].alias("_ids2"),
     )
-    one_winner = _is_win(first).cast("int") + _is_win(second).cast("int") == 1
+    t1, t2 = F.col("_t1"), F.col("_t2")
+    two_teams = F.coalesce((F.size("teams") == 2) & (t1["teamId"] != t2["teamId"]), F.lit(False))
+    one_winner = _is_win(t1).cast("int") + _is_win(t2).cast("int") == 1
     reason = (
         F.when(~two_teams, F.lit("team_count"))
         .when(~one_winner, F.lit("winner_count"))
-        .when(~(_side_ok(first) & _side_ok(second)), F.lit("bad_team"))
+        .when(~(_side_ok(F.col("_ids1")) & _side_ok(F.col("_ids2"))), F.lit("bad_team"))
     )
-    checked = rows.withColumn("reject_reason", reason)
-    winner = F.when(_is_win(first), first).otherwise(second)
-    loser = F.when(_is_win(first), second).otherwise(first)
+    checked = sides.withColumn("reject_reason", reason)
     accepted = F.col("reject_reason").isNull()
-
-    def ids(team: Column) -> Column:
-        return F.when(accepted, F.array_sort(F.transform(_picks_of(team), lambda p: p["championId"])))
-
+    first_won = _is_win(t1)
+    winner_ids = F.when(accepted, F.sort_array(F.when(first_won, F.col("_ids1")).otherwise(F.col("_ids2"))))
+    loser_ids = F.when(accepted, F.sort_array(F.when(first_won, F.col("_ids2")).otherwise(F.col("_ids1"))))
     return (
-        checked.withColumn("winner_ids", ids(winner))
-        .withColumn("loser_ids", ids(loser))
+        checked.withColumn("winner_ids", winner_ids)
+        .withColumn("loser_ids", loser_ids)
         .withColumn("winner_key", team_key(F.col("winner_ids")))
         .withColumn("loser_key", team_key(F.col("loser_ids")))
+        .drop("_t1", "_t2", "_ids1", "_ids2")
     )
 
 

@@ -58,7 +58,7 @@ def request_adversaries(validated: DataFrame, pad_to: int | None = None) -> Data
 
     With ``pad_to``, shorter requests get leading enemy-0 rows up to that many slots.
     """
-    ids = F.array_sort(F.array_distinct("champion_ids"))
+    ids = F.sort_array(F.array_distinct("champion_ids"))
     if pad_to is not None:
         pad = F.greatest(F.lit(pad_to) - F.size(ids), F.lit(0))
         ids = F.concat(F.array_repeat(F.lit(0).cast("bigint"), pad), ids)
@@ -127,7 +127,7 @@ def answer_documents(answers: DataFrame) -> DataFrame:
         )
     )
     per_request = rows.groupBy("request_file").agg(
-        F.array_sort(F.collect_list(F.struct("slot", "rank", "adversary_id", item.alias("item")))).alias("r")
+        F.sort_array(F.collect_list(F.struct("slot", "rank", "adversary_id", item.alias("item")))).alias("r")
     )
     enemies = F.array_distinct(F.transform("r", lambda x: x["adversary_id"].cast("string")))
     slots = F.array_distinct(F.transform("r", lambda x: x["slot"]))

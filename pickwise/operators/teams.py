@@ -84,7 +84,7 @@ def name_line_ups(df: DataFrame, roster: DataFrame, row_key: str, key_cols: list
     named = members.join(names, members["col"] == names["champion_id"], "left")
     grouped = named.groupBy(row_key).agg(
         *[F.first(c).alias(c) for c in others],
-        F.array_sort(F.collect_list(F.struct("which", "pos", "name"))).alias("_names"),
+        F.sort_array(F.collect_list(F.struct("which", "pos", "name"))).alias("_names"),
     )
     cols = [_names_of(i).alias(c.replace("_key", "") + "_names") for i, c in enumerate(key_cols)]
     return grouped.select(row_key, *others, *cols)

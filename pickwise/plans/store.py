@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions import utc_day
-from pickwise.operators.counters import pair_contributions, with_win_pct
+from pickwise.operators.counters import fold_both_ways, winner_pairs, with_win_pct
 from pickwise.operators.games import GAME_COLUMNS, ingest_games
 from pickwise.sources import match_rows
 
@@ -111,13 +111,12 @@ def _both_sides(changes: DataFrame) -> DataFrame:
 
 
 def _counter_delta(changes: DataFrame) -> DataFrame:
-    rows = pair_contributions(_both_sides(changes), "_sign")
-    return rows.select(
-        "adversary_id",
-        "champion_id",
-        (F.col("_sign") * F.col("win")).cast("bigint").alias("wins"),
-        F.col("_sign").cast("bigint").alias("games"),
+    beaten = (
+        winner_pairs(_both_sides(changes), "_sign")
+        .groupBy("adversary_id", "champion_id")
+        .agg(F.sum("_sign").cast("bigint").alias("beaten"))
     )
+    return fold_both_ways(beaten)
 
 
 def _matchup_delta(changes: DataFrame) -> DataFrame:
@@ -130,15 +129,13 @@ def _daily_delta(changes: DataFrame) -> DataFrame:
     won = F.array_distinct("winner_ids")
     played = F.array_union(won, F.array_distinct("loser_ids"))
     per_champion = rows.select(
-        utc_day(F.col("game_creation")).alias("day"),
-        "_sign",
-        F.explode(F.transform(played, lambda c: F.struct(c.alias("champion_id"), F.array_contains(won, c).alias("won")))).alias("p"),
+        utc_day(F.col("game_creation")).alias("day"), "_sign", won.alias("_won"), F.explode(played).alias("champion_id")
     )
     return per_champion.select(
         "day",
-        F.col("p.champion_id").alias("champion_id"),
+        "champion_id",
         F.col("_sign").cast("bigint").alias("games"),
-        (F.col("_sign") * F.col("p.won").cast("int")).cast("bigint").alias("wins"),
+        (F.col("_sign") * F.array_contains("_won", F.col("champion_id")).cast("int")).cast("bigint").alias("wins"),
     )
 
 

@@ -56,24 +56,10 @@ def read_match_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def match_rows(docs: DataFrame) -> DataFrame:
-    """Match documents with a game id, teams cut to (teamId, win), picks to (teamId, championId).
+    """Match documents that have a game id, every copy kept, with the columns jobs use.
 
-    Every copy is kept; element order and nulls inside the arrays are kept too.
+    The declared schema already limits teams to (teamId, win) and picks to (teamId,
+    championId, accountId), and picks' account ids are only read where used, so no
+    per-row reshaping is needed here.
     """
-    teams = F.transform(
-        "teams", lambda t: F.struct(t["teamId"].alias("teamId"), t["win"].alias("win"))
-    )
-    picks = F.transform(
-        "participants",
-        lambda p: F.struct(p["teamId"].alias("teamId"), p["championId"].alias("championId")),
-    )
-    return docs.where(F.col("game_id").isNotNull()).select(
-        "game_id",
-        "source_file",
-        "fetched_at",
-        "game_creation",
-        "queue_id",
-        "game_version",
-        teams.alias("teams"),
-        picks.alias("participants"),
-    )
+    return docs.where(F.col("game_id").isNotNull()).select(*MATCH_COLUMNS)
