@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pickwise.functions import rstrip_space
 
-_INTEGER = r"^-?[0-9]{1,18}$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_INTEGER = r"-?[0-9]{1,18}"
+_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
+# A whole valid line: integer, integer, finite decimal, integer, integer.
+_VALID_LINE = "^" + ",".join([_INTEGER, _INTEGER, _DECIMAL, _INTEGER, _INTEGER]) + "$"
 
 STAT_COLUMNS = ["adversary_id", "champion_id", "win_pct", "wins", "games"]
 
@@ -22,26 +24,30 @@ def counter_stat_lines(lines: DataFrame) -> DataFrame:
     """Every line checked: the typed fields, plus ``problem`` (null for a valid line).
 
     Trailing white space, carriage returns included, is removed first. A valid line has
-    exactly five fields: integer ids, a finite decimal percentage, integer counts.
+    exactly five fields: integer ids, a finite decimal percentage, integer counts. One
+    anchored pattern decides validity; the reason is worked out only for invalid lines.
     """
     text = rstrip_space(F.col("line"))
-    fields = F.split(text, ",", -1)
-    f = [F.try_element_at(fields, F.lit(i + 1)) for i in range(5)]
-    ints_ok = f[0].rlike(_INTEGER) & f[1].rlike(_INTEGER) & f[3].rlike(_INTEGER) & f[4].rlike(_INTEGER)
-    pct = F.when(f[2].rlike(_DECIMAL), f[2].try_cast("double"))
+    checked = lines.select("line", text.alias("_text")).select(
+        "line", "_text", F.col("_text").rlike(_VALID_LINE).alias("_valid"), F.split("_text", ",", -1).alias("_f")
+    )
+    f = [F.try_element_at("_f", F.lit(i + 1)) for i in range(5)]
+    ints_ok = F.forall(F.array(f[0], f[1], f[3], f[4]), lambda x: x.rlike("^" + _INTEGER + "$"))
     problem = (
-        F.when(F.size(fields) != 5, F.lit("field_count"))
+        F.when(F.col("_valid"), F.lit(None).cast("string"))
+        .when(F.size("_f") != 5, F.lit("field_count"))
         .when(~ints_ok, F.lit("bad_integer"))
-        .when(pct.isNull() | F.isnan(pct) | (F.abs(pct) == float("inf")), F.lit("bad_percentage"))
+        .otherwise(F.lit("bad_percentage"))
     )
-    return lines.select(
+    valid = F.col("_valid")
+    return checked.select(
         "line",
         problem.alias("problem"),
-        f[0].try_cast("bigint").alias("adversary_id"),
-        f[1].try_cast("bigint").alias("champion_id"),
-        pct.alias("win_pct"),
-        f[3].try_cast("bigint").alias("wins"),
-        f[4].try_cast("bigint").alias("games"),
+        F.when(valid, f[0].cast("bigint")).alias("adversary_id"),
+        F.when(valid, f[1].cast("bigint")).alias("champion_id"),
+        F.when(valid, f[2].cast("double")).alias("win_pct"),
+        F.when(valid, f[3].cast("bigint")).alias("wins"),
+        F.when(valid, f[4].cast("bigint")).alias("games"),
     )
 
 
