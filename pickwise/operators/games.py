@@ -118,6 +118,40 @@ def team_compositions(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def game_results(compositions: DataFrame) -> DataFrame:
+    """Pair each game's line-ups as (loser, winner) from a compositions table.
+
+    ``compositions`` has one row per (game_id, team_id, win) with ``champion_ids`` and
+    ``team_key`` (see ``team_compositions``). reject_reason is the first of
+    ``team_count`` (not two rows of different teams), ``winner_count`` (not exactly one
+    "Win") and ``bad_team`` (a side without a key). A table partitioned on ``game_id``
+    needs no new shuffle. Teams without picks have no composition row, so such a game
+    counts as ``team_count`` here.
+    """
+    sides = compositions.groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("team_id").alias("_teams"),
+        F.sum(_is_win(F.struct(F.col("win").alias("win"))).cast("int")).alias("_winners"),
+        F.max(F.when(F.col("win") == "Win", F.struct("team_key", "champion_ids"))).alias("_w"),
+        F.max(F.when(~_is_win(F.struct(F.col("win").alias("win"))), F.struct("team_key", "champion_ids"))).alias("_l"),
+    )
+    reason = (
+        F.when((F.col("_rows") != 2) | (F.col("_teams") != 2), F.lit("team_count"))
+        .when(F.col("_winners") != 1, F.lit("winner_count"))
+        .when(F.col("_w.team_key").isNull() | F.col("_l.team_key").isNull(), F.lit("bad_team"))
+    )
+    checked = sides.withColumn("reject_reason", reason)
+    ok = F.col("reject_reason").isNull()
+    return checked.select(
+        "game_id",
+        F.when(ok, F.col("_l.team_key")).alias("loser_key"),
+        F.when(ok, F.col("_w.team_key")).alias("winner_key"),
+        F.when(ok, F.col("_l.champion_ids")).alias("loser_ids"),
+        F.when(ok, F.col("_w.champion_ids")).alias("winner_ids"),
+        "reject_reason",
+    )
+
+
 def _is_win(team: Column) -> Column:
     return F.coalesce(team["win"] == F.lit("Win"), F.lit(False))
 

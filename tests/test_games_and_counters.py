@@ -149,3 +149,20 @@ def test_laws_on_real_tables(spark):
     regrouped = members.groupBy("team_key").agg(F.array_sort(F.collect_list("champion_id")).alias("ids"))
     assert regrouped.where(team_key(F.col("ids")) != F.col("team_key")).count() == 0
     g.unpersist()
+
+
+def test_game_results_from_compositions_agree_on_clean_games(spark):
+    from paths import table_folder
+
+    rows = src.match_rows(src.read_table(spark, table_folder("sf0.001"), "match_docs"))
+    kept = games.read_matches(rows)
+    from_compositions = games.game_results(games.team_compositions(games.participant_outcomes(kept)))
+    checked = games.ingest_games(rows)
+    both = checked.join(from_compositions, "game_id").where(
+        checked["reject_reason"].isNull() | from_compositions["reject_reason"].isNull()
+    )
+    mismatch = both.where(
+        ~F.coalesce(checked["winner_key"] == from_compositions["winner_key"], F.lit(False))
+        | ~F.coalesce(checked["loser_key"] == from_compositions["loser_key"], F.lit(False))
+    )
+    assert both.count() > 0 and mismatch.count() == 0

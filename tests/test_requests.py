@@ -98,3 +98,11 @@ def test_report_rounds_half_up_and_labels_placeholders(spark):
     assert report[(2, 1)].champion_name == "sem ocorrência"
     assert report[(2, 1)].champion_image == "#" and report[(2, 1)].win_pct_text == "0.00"
     assert report[(2, 1)].adversary_name is None
+
+
+def test_request_files_are_read_whole_and_named_by_file(spark, tmp_path):
+    # Made-up request files for the test.
+    (tmp_path / "champions_a1.json").write_text('["267","19"]', encoding="utf-8")
+    (tmp_path / "champions_b2.json").write_text('[\n "5"\n]', encoding="utf-8")
+    got = {r.request_file: r.raw_ids for r in src.requests(src.read_request_files(spark, str(tmp_path))).collect()}
+    assert got == {"champions_a1.json": ["267", "19"], "champions_b2.json": ["5"]}
