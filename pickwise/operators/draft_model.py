@@ -138,9 +138,11 @@ def learned_counter_picks(spark: SparkSession, games: DataFrame, validated: Data
         "enemy_part",
         F.explode(F.array(*[F.lit(c).cast("bigint") for c in candidate_ids])).alias("champion_id"),
     ).where(~F.array_contains("enemy_ids", F.col("champion_id")))
+    # Pair weights number at most 999 x 999 (one per own-against-enemy token), so they are
+    # broadcast: a popular enemy then spreads over all tasks instead of a few join keys.
     with_pairs = rows.select(
         "request_file", "champion_id", "enemy_part", F.explode("enemy_ids").alias("adversary_id")
-    ).join(pair, ["champion_id", "adversary_id"], "left")
+    ).join(F.broadcast(pair), ["champion_id", "adversary_id"], "left")
     scored = (
         with_pairs.groupBy("request_file", "champion_id")
         .agg(F.first("enemy_part").alias("enemy_part"), F.sum(F.coalesce("pair_weight", F.lit(0.0))).alias("pair_part"))

@@ -12,6 +12,7 @@ def _validated(spark, bodies):
 
 
 def test_reject_reasons(spark):
+    # Made-up request bodies for the test, malformed ones included on purpose.
     bodies = [
         None,
         "null",
@@ -38,6 +39,7 @@ def test_reject_reasons(spark):
 
 
 def test_only_arrays_of_strings_are_read(spark):
+    # Made-up request bodies for the test.
     bodies = ["[1]", '["1",2]', '{"a":1}', '"5"', '["1" "2"]', '[ "a\\"b" , "c" ]',
               "[" + ",".join(f'"{i % 999 + 1}"' for i in range(20000)) + "]"]
     rows = src.requests(pick_requests(spark, bodies)).orderBy("request_file").collect()

@@ -4,6 +4,7 @@ from pickwise.sources.stats import counter_stat_lines, valid_counter_stats
 
 
 def test_lines_are_typed_or_set_aside(spark):
+    # Made-up statistic lines for the test, malformed ones included on purpose.
     lines = spark.createDataFrame(
         [
             ("adversary,champion,pct,wins,games",),
