@@ -79,6 +79,26 @@ def complete_batches(spark: SparkSession, folder: str) -> dict[int, str]:
     return dict(sorted(done.items()))
 
 
+def read_small_text(spark: SparkSession, folder: str) -> str:
+    """The text of the part files of a folder written by ``DataFrame.write.text``.
+
+    Used for commit records, which are bounded in size, so reading them on the driver
+    through the cluster's file system costs no Spark job.
+    """
+    fs, p = _jfs(spark, folder)
+    jvm = spark.sparkContext._jvm
+    chunks = []
+    for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
+        name = status.getPath().getName()
+        if status.isFile() and name.startswith("part-"):
+            stream = fs.open(status.getPath())
+            try:
+                chunks.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+    return "".join(chunks)
+
+
 def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Names after ``prefix`` of the sub-folders of ``folder`` (empty if it does not exist)."""
     fs, p = _jfs(spark, folder)
@@ -193,7 +213,7 @@ class MatchStore:
         done = complete_batches(self.spark, f"{self.root}/commits")
         if not done:
             return {}
-        record = self.spark.read.text(done[max(done)]).first()[0]
+        record = read_small_text(self.spark, done[max(done)]).strip()
         return {t: {int(b): list(fs) for b, fs in m.items()} for t, m in json.loads(record).items()}
 
     def _read_folders(self, table: _Table, state, buckets=None) -> DataFrame:
@@ -268,8 +288,13 @@ class MatchStore:
         joined.where(newer).write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def _batch_rows(self, table: _Table, changes: DataFrame, state) -> tuple[DataFrame, set[int]]:
-        """Rows this batch writes for a table, and the buckets written whole (not appended)."""
+    def _batch_rows(
+        self, table: _Table, changes: DataFrame, state, replaced: set[int]
+    ) -> tuple[DataFrame, set[int]]:
+        """Rows this batch writes for a table, and the buckets written whole (not appended).
+
+        ``replaced`` holds the buckets where this batch replaces a kept copy.
+        """
         current = state.get(table.name, {})
         crowded = {b for b, ks in current.items() if len(ks) >= self.max_folders}
         if not table.measures:
@@ -277,7 +302,6 @@ class MatchStore:
             incoming = changes.select("_bucket", "new.*").where(
                 accepted if table.name == "accepted" else ~accepted
             )
-            replaced = set(self._buckets_of(changes.where(F.col("old").isNotNull())))
             whole = (replaced | crowded) & set(current)
             kept = self._read_folders(table, state, whole).join(
                 changes.select("game_id"), "game_id", "left_anti"
@@ -285,7 +309,7 @@ class MatchStore:
             return kept.unionByName(incoming), whole
         delta = table.delta(changes).withColumn("_bucket", self._bucket(table))
         delta = self._summed(table, delta, keep_partial=True)
-        whole = crowded & set(self._buckets_of(delta))
+        whole = crowded & set(self._buckets_of(delta)) if crowded else set()
         if not whole:
             return delta, whole
         rows = self._summed(
@@ -308,10 +332,12 @@ class MatchStore:
         folder = f"batch={batch}/attempt={uuid.uuid4().hex}"
         changes = self._changes(batch_rows, state, folder)
         new_state = {t.name: {b: list(fs) for b, fs in state.get(t.name, {}).items()} for t in self.tables}
+        replaced = set(self._buckets_of(changes.where(F.col("old").isNotNull())))
         for table in self.tables:
-            rows, whole = self._batch_rows(table, changes, state)
+            rows, whole = self._batch_rows(table, changes, state, replaced)
             out = f"{self.root}/tables/{table.name}/{folder}"
-            rows.withColumnRenamed("_bucket", "bucket").write.partitionBy("bucket").parquet(out)
+            # One task per bucket writes it, so a bucket gains one file per batch, not one per task.
+            rows.repartition("_bucket").withColumnRenamed("_bucket", "bucket").write.partitionBy("bucket").parquet(out)
             written = {int(b) for b in subfolders(self.spark, out, "bucket=")}
             buckets = new_state[table.name]
             for b in whole - written:
