@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickwise.functions import TEAM_SIZE, is_champion_id, team_key
+from pickwise.functions import TEAM_SIZE, is_champion_id, team_key, utc_day
 
 GAME_COLUMNS = [
     "game_id",
@@ -252,3 +252,36 @@ def unknown_champion_ids(games: DataFrame, known: DataFrame) -> DataFrame:
     return unknown.groupBy("champion_id").agg(
         F.count_distinct("game_id").alias("games"), F.count(F.lit(1)).alias("picks")
     )
+
+
+LATE_AFTER_HOURS = 7 * 24
+
+
+def fetch_lag(games: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How late match files arrive, per week of play (weeks start on Monday, UTC).
+
+    For the kept copy of each game: hours from game creation to fetch. Per week: games,
+    approximate 50th, 90th and 99th percentiles (rank error at most 1/``accuracy`` of the
+    week's games), the maximum, and the share fetched more than a week after play.
+    Percentile sketches merge partially on each task, so a busy week never gathers its
+    values in one place.
+    """
+    lag = (F.unix_micros("fetched_at") - F.unix_micros("game_creation")) / F.lit(3_600_000_000.0)
+    week = F.trunc(utc_day(F.col("game_creation")), "week")
+    rows = games.select(week.alias("week"), lag.alias("lag_hours"))
+    quantiles = F.percentile_approx("lag_hours", [0.5, 0.9, 0.99], accuracy)
+    agg = rows.groupBy("week").agg(
+        F.count(F.lit(1)).alias("games"),
+        quantiles.alias("_q"),
+        F.max("lag_hours").alias("max_hours"),
+        F.avg((F.col("lag_hours") > LATE_AFTER_HOURS).cast("double")).alias("late_share"),
+    )
+    return agg.select(
+        "week",
+        "games",
+        F.col("_q")[0].alias("p50_hours"),
+        F.col("_q")[1].alias("p90_hours"),
+        F.col("_q")[2].alias("p99_hours"),
+        "max_hours",
+        "late_share",
+    )

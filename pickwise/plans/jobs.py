@@ -413,3 +413,8 @@ def answer_coverage(spark: SparkSession, folder: str) -> DataFrame:
     answers = recommend.answer_requests(_validated(spark, folder), counters.top_counters(stats))
     supported = counters.supported_counters(stats)
     return recommend.answer_coverage(answers, supported, _roster(spark, folder))
+
+
+def fetch_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late match files arrive per week of play: delay percentiles and late share."""
+    return games.fetch_lag(read_matches(spark, folder))
