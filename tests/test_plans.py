@@ -38,3 +38,34 @@ def test_match_scan_reads_only_used_fields(spark):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "bans" not in scan and "spell1Id" not in scan and "accountId" not in scan
     assert "IsNotNull(game_id)" in scan
+
+
+@pytest.mark.parametrize(
+    "job", ["fetch_lag", "approx_games_per_account", "approx_champion_pair_games", "sampled_counter_stats"]
+)
+def test_estimates_stay_in_the_jvm(spark, job):
+    plan = _plan(getattr(jobs, job)(spark, table_folder("sf0.001")))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan, f"{job}: {bad}"
+
+
+def _shuffles(plan: str) -> int:
+    return sum(1 for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Exchange RoundRobin" in line)
+
+
+def test_checking_games_costs_one_shuffle(spark):
+    from pickwise import sources as src
+    from pickwise.operators import games
+
+    docs = src.read_table(spark, table_folder("sf0.001"), "match_docs")
+    assert _shuffles(_plan(games.ingest_games(src.match_rows(docs)))) == 1
+
+
+def test_pair_statistics_cost_at_most_three_shuffles(spark):
+    from pickwise import sources as src
+    from pickwise.operators import counters, games
+
+    docs = src.read_table(spark, table_folder("sf0.001"), "match_docs")
+    plan = _plan(counters.counter_stats(games.ingest_games(src.match_rows(docs))))
+    assert _shuffles(plan) <= 3
+    assert "Generate explode" in plan
