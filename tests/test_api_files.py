@@ -62,3 +62,12 @@ def test_match_files_read_like_the_table(spark, tmp_path):
     checked = games.ingest_games(src.match_rows(src.read_match_files(spark, str(tmp_path / "games")))).first()
     assert checked.reject_reason is None
     assert checked.winner_key == 1002003004005 and checked.loser_key == 6007008009010
+
+
+def test_empty_player_file_gives_no_account(spark, tmp_path):
+    # A failed download leaves an empty file; made up for the test.
+    players = tmp_path / "players"
+    _write(players, "Ana%20B.json", {"id": 1, "accountId": 10, "name": "Ana B"})
+    (players / "Bo.json").write_text("", encoding="utf-8")
+    accounts = src.accounts(src.read_player_files(spark, str(players)))
+    assert [(r.player_key, r.account_id) for r in accounts.collect()] == [("Ana%20B", 10)]
