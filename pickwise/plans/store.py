@@ -28,6 +28,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -240,8 +241,7 @@ class MatchStore:
             *[F.sum(m).cast("bigint").alias(m) for m in table.measures]
         )
         if keep_partial:
-            nonzero = [F.col(m) != 0 for m in table.measures]
-            return summed.where(nonzero[0] if len(nonzero) == 1 else nonzero[0] | nonzero[1])
+            return summed.where(reduce(lambda a, b: a | b, [F.col(m) != 0 for m in table.measures]))
         return summed.where(F.col(table.count_measure) != 0)
 
     def read(self, name: str, state=None) -> DataFrame:
