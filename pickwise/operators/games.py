@@ -29,8 +29,10 @@ GAME_COLUMNS = [
 def keep_latest_copy(rows: DataFrame, key: str = "game_id") -> DataFrame:
     """One row per ``key``: the latest ``fetched_at``, then the greatest ``source_file``.
 
-    ``row_number() == 1`` over this window plans as a group limit, which also trims
-    copies before the shuffle.
+    ``row_number() == 1`` over this window plans as a group limit that also runs before
+    the shuffle: each task keeps one copy per game, so even a game stored in a third of
+    all files reaches the shuffle as at most one row per task, never as one huge group.
+    Ties in (fetched_at, source_file) are the same file read twice, identical rows.
     """
     order = Window.partitionBy(key).orderBy(F.col("fetched_at").desc(), F.col("source_file").desc())
     return rows.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")
