@@ -69,3 +69,17 @@ def test_pair_statistics_cost_at_most_three_shuffles(spark):
     plan = _plan(counters.counter_stats(games.ingest_games(src.match_rows(docs))))
     assert _shuffles(plan) <= 3
     assert "Generate explode" in plan
+
+
+def test_copies_are_trimmed_before_the_shuffle_on_split_input(spark, tmp_path):
+    from pickwise import sources as src
+    from pickwise.operators import games
+
+    docs = src.read_table(spark, table_folder("sf0.001"), "match_docs")
+    docs.repartition(16).write.parquet(str(tmp_path / "docs"))
+    split = src.read_match_docs(spark, str(tmp_path / "docs"))
+    plan = _plan(games.ingest_games(src.match_rows(split)))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(game_id" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
+    assert _shuffles(plan) == 1
