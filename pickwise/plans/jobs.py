@@ -361,10 +361,15 @@ def reachable_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_league_game_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct games of league accounts (HyperLogLog), and the exact account count."""
-    accounts = _league_accounts(spark, folder)
-    estimate = estimates.approx_distinct_games(_league_games(spark, folder))
-    exact_accounts = accounts.agg(F.count_distinct("account_id").alias("accounts"))
+    """Estimated distinct games of league accounts (HyperLogLog), and the exact account count.
+
+    The sketch reads the league accounts' match-list rows as they are: repeats do not
+    change a distinct-count sketch, so no exact de-duplication pass is needed.
+    """
+    accounts = _league_accounts(spark, folder).select("account_id").distinct()
+    rows = src.match_list_rows(_t(spark, folder, "match_list_entries")).join(accounts, "account_id", "left_semi")
+    estimate = estimates.approx_distinct_games(rows.select("game_id"))
+    exact_accounts = accounts.agg(F.count(F.lit(1)).alias("accounts"))
     # Two one-row aggregates folded into one row without a join.
     both = estimate.unionByName(exact_accounts, allowMissingColumns=True)
     return both.agg(
