@@ -37,12 +37,15 @@ def read_match_docs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["match_docs"]).parquet(path)
 
 
-def read_match_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Match JSON files, one or many games per file, in the flattened table's shape.
+def read_match_files(spark: SparkSession, paths: str | list[str], json_lines: bool = False) -> DataFrame:
+    """Match JSON files in the flattened table's shape.
 
-    ``source_file`` is the file's path and ``fetched_at`` its modification time.
+    By default each file is one JSON value, as the API serves it (pretty-printed or not):
+    a match document, or an array of them. With ``json_lines`` each line is a document,
+    for batches of many matches per file. ``source_file`` is the file's path and
+    ``fetched_at`` its modification time.
     """
-    raw = spark.read.schema(MATCH_FILE_SCHEMA).json(paths)
+    raw = spark.read.schema(MATCH_FILE_SCHEMA).option("multiLine", not json_lines).json(paths)
     return raw.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),

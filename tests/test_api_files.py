@@ -57,11 +57,18 @@ def test_match_files_read_like_the_table(spark, tmp_path):
         + [{"teamId": 200, "championId": c} for c in (6, 7, 8, 9, 10)],
     }
     _write(tmp_path / "games", "42.json", doc)
+    (tmp_path / "games" / "43.json").write_text(json.dumps({**doc, "gameId": 43}, indent=2), encoding="utf-8")
+    lines = tmp_path / "batches"
+    lines.mkdir()
+    (lines / "b.jsonl").write_text("\n".join(json.dumps({**doc, "gameId": g}) for g in (44, 45)), encoding="utf-8")
     from pickwise.operators import games
 
-    checked = games.ingest_games(src.match_rows(src.read_match_files(spark, str(tmp_path / "games")))).first()
-    assert checked.reject_reason is None
-    assert checked.winner_key == 1002003004005 and checked.loser_key == 6007008009010
+    checked = games.ingest_games(src.match_rows(src.read_match_files(spark, str(tmp_path / "games")))).collect()
+    assert sorted(r.game_id for r in checked) == [42, 43]
+    assert all(r.reject_reason is None for r in checked)
+    assert checked[0].winner_key == 1002003004005 and checked[0].loser_key == 6007008009010
+    batch = src.read_match_files(spark, str(lines), json_lines=True)
+    assert sorted(r.game_id for r in batch.collect()) == [44, 45]
 
 
 def test_empty_player_file_gives_no_account(spark, tmp_path):
