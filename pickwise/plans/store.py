@@ -185,7 +185,14 @@ TABLES = {
 
 
 class MatchStore:
-    """Kept games (accepted and quarantined) and the aggregates chosen at creation."""
+    """Kept games (accepted and quarantined) and the aggregates chosen at creation.
+
+    Choose ``buckets`` so that one bucket of the games table stays within one task's
+    comfortable size (a few hundred MB): stored rows are slim (keys, sorted ids, times),
+    so a table of N games needs about N / 2,000,000 buckets. The bucket count is fixed for
+    the life of a store. ``max_folders`` bounds how many appended folders a bucket
+    collects before the next batch touching it compacts it.
+    """
 
     def __init__(
         self,
