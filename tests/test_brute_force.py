@@ -85,3 +85,55 @@ def test_pair_statistics_match_direct_counting(spark, matches):
                 played[(e, c)] += 1
                 played[(c, e)] += 1
     assert got == {pair: (wins[pair], n) for pair, n in played.items()}
+
+
+# Generated games with odd shapes (made up for the test): missing or extra teams, odd
+# outcomes, too few or too many picks, null and out-of-range champion ids.
+team_ids = st.sampled_from([100, 200, 300, None])
+outcomes = st.sampled_from(["Win", "Fail", "win", None])
+champions = st.sampled_from([None, 0, 1, 2, 3, 4, 5, 6, 998, 1000])
+odd_team = st.fixed_dictionaries({"teamId": team_ids, "win": outcomes})
+odd_pick = st.fixed_dictionaries({"teamId": team_ids, "championId": champions, "accountId": st.none()})
+
+
+def _expected_game(teams, picks):
+    if teams is None or len(teams) != 2 or teams[0]["teamId"] is None or teams[1]["teamId"] is None \
+            or teams[0]["teamId"] == teams[1]["teamId"]:
+        return "team_count", None, None
+    if sum(t["win"] == "Win" for t in teams) != 1:
+        return "winner_count", None, None
+    sides = []
+    for t in teams:
+        ids = [p["championId"] for p in picks if p["teamId"] == t["teamId"]]
+        if len(ids) != 5 or any(c is None or not 1 <= c <= 999 for c in ids):
+            return "bad_team", None, None
+        sides.append(sorted(ids))
+    won = 0 if teams[0]["win"] == "Win" else 1
+    return None, sides[won], sides[1 - won]
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.lists(odd_team, max_size=3)),
+            st.one_of(
+                st.lists(odd_pick, max_size=12),
+                st.tuples(st.lists(champions, min_size=5, max_size=5), st.lists(champions, min_size=5, max_size=5)).map(
+                    lambda ab: [{"teamId": 100, "championId": c, "accountId": None} for c in ab[0]]
+                    + [{"teamId": 200, "championId": c, "accountId": None} for c in ab[1]]
+                ),
+            ),
+        ),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_game_checks_match_the_rules(spark, cases):
+    # The builder fills in default teams for None, so the teams field is set explicitly.
+    rows = [game(g, [], [], participants=p)[:6] + (t,) + (p,) for g, (t, p) in enumerate(cases, start=1)]
+    got = {r.game_id: r for r in games.ingest_games(src.match_rows(match_docs(spark, rows))).collect()}
+    for g, (t, p) in enumerate(cases, start=1):
+        reason, winners, losers = _expected_game(t, p)
+        row = got[g]
+        assert (row.reject_reason, row.winner_ids, row.loser_ids) == (reason, winners, losers)
