@@ -152,7 +152,7 @@ def read_recommendations(documents: DataFrame) -> DataFrame:
     """
     parts = documents.select("request_file", F.from_json("document", "array<string>").alias("d"))
     enemies = F.from_json(F.try_element_at("d", F.lit(1)), "array<bigint>")
-    lists = F.slice("d", 2, 1000)
+    lists = F.slice("d", F.lit(2), F.greatest(F.size("d") - 1, F.lit(0)))
     per_enemy = parts.select(
         "request_file",
         F.posexplode(F.arrays_zip(enemies.alias("adversary_id"), lists.alias("list"))).alias("pos", "e"),
