@@ -89,9 +89,13 @@ def recommend_counters(adversaries: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(validated: DataFrame, top: DataFrame) -> DataFrame:
-    """Rows for every request: the counters of each enemy, or one row with the rejection."""
-    answered = recommend_counters(request_adversaries(validated), top).withColumn(
+def answer_requests(validated: DataFrame, top: DataFrame, pad_to: int | None = None) -> DataFrame:
+    """Rows for every request: the counters of each enemy, or one row with the rejection.
+
+    With ``pad_to``, short requests get leading enemy-0 slots (see ``request_adversaries``),
+    each answered by the placeholder.
+    """
+    answered = recommend_counters(request_adversaries(validated, pad_to), top).withColumn(
         "reject_reason", F.lit(None).cast("string")
     )
     rejected = validated.where(F.col("reject_reason").isNotNull()).select(
@@ -129,8 +133,10 @@ def answer_documents(answers: DataFrame) -> DataFrame:
     per_request = rows.groupBy("request_file").agg(
         F.sort_array(F.collect_list(F.struct("slot", "rank", "adversary_id", item.alias("item")))).alias("r")
     )
-    enemies = F.array_distinct(F.transform("r", lambda x: x["adversary_id"].cast("string")))
     slots = F.array_distinct(F.transform("r", lambda x: x["slot"]))
+    enemies = F.transform(
+        slots, lambda s: F.filter("r", lambda x: x["slot"] == s)[0]["adversary_id"].cast("string")
+    )
     lists = F.transform(
         slots,
         lambda s: F.concat(

@@ -108,3 +108,12 @@ def test_request_files_are_read_whole_and_named_by_file(spark, tmp_path):
     (tmp_path / "champions_b2.json").write_text('[\n "5"\n]', encoding="utf-8")
     got = {r.request_file: r.raw_ids for r in src.requests(src.read_request_files(spark, str(tmp_path))).collect()}
     assert got == {"champions_a1.json": ["267", "19"], "champions_b2.json": ["5"]}
+
+
+def test_padded_documents_list_every_slot(spark):
+    import json
+
+    v = _validated(spark, ['["51","19"]'])
+    answers = recommend.answer_requests(v, _top(spark), pad_to=5)
+    doc = json.loads(recommend.answer_documents(answers).first().document)
+    assert doc == [[0, 0, 0, 19, 51], [[0]], [[0]], [[0]], [[22, 75.0, 30, 40], [44, 53.125, 17, 32]], [[0]]]
