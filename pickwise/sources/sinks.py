@@ -7,7 +7,6 @@ it exists; a caller replacing its own earlier output passes ``mode="overwrite"``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
