@@ -51,9 +51,18 @@ def counter_stat_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_counter_stats(lines: DataFrame) -> DataFrame:
-    """Typed rows of the valid lines, repeats kept."""
-    return counter_stat_lines(lines).where(F.col("problem").isNull()).select(*STAT_COLUMNS)
+def valid_counter_stats(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed rows of the valid lines, repeats kept.
+
+    With ``strict`` the job fails at the first invalid line instead of skipping it; the
+    check rides along in the same pass, so no extra scan is needed.
+    """
+    checked = counter_stat_lines(lines)
+    valid = F.col("problem").isNull()
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("invalid statistics line: "), F.col("line")))
+        valid = F.when(valid, F.lit(True)).otherwise(failure.cast("boolean"))
+    return checked.where(valid).select(*STAT_COLUMNS)
 
 
 def rejected_counter_stats(lines: DataFrame) -> DataFrame:

@@ -28,3 +28,14 @@ def test_lines_are_typed_or_set_aside(spark):
     assert got["9,x,50.0,1,2"] == "bad_integer"
     valid = sorted(map(tuple, valid_counter_stats(lines).collect()))
     assert valid == [(-4, 22, 70.0, 21, 30), (3, 5, 42.840645, 371, 866), (3, 5, 42.840645, 371, 866)]
+
+
+def test_strict_reading_fails_on_a_bad_line(spark):
+    import pytest
+
+    # Made-up statistic lines for the test.
+    good = spark.createDataFrame([("3,5,42.5,17,40",)], "line string")
+    assert valid_counter_stats(good, strict=True).count() == 1
+    bad = spark.createDataFrame([("3,5,42.5,17,40",), ("3,5,NaN,0,0",)], "line string")
+    with pytest.raises(Exception, match="invalid statistics line"):
+        valid_counter_stats(bad, strict=True).collect()
