@@ -18,7 +18,12 @@ from pickwise.sources.crawl import (
     match_list_rows,
 )
 from pickwise.sources.catalog import champions, latest_champions
-from pickwise.sources.stats import counter_stat_lines, read_counter_stats_text, valid_counter_stats
+from pickwise.sources.stats import (
+    counter_stat_lines,
+    read_counter_stats_text,
+    rejected_counter_stats,
+    valid_counter_stats,
+)
 from pickwise.sources.requests import read_request_files, requests
 from pickwise.sources.sinks import (
     read_answer_documents,
@@ -51,6 +56,7 @@ __all__ = [
     "read_request_files",
     "read_table",
     "read_team_matchups_text",
+    "rejected_counter_stats",
     "requests",
     "valid_counter_stats",
     "write_answer_documents",
