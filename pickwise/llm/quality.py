@@ -112,6 +112,8 @@ def apply_rules(docs: DataFrame, base_rules: tuple[Rule, ...] = BASE_RULES, rule
     base_failed = F.lit(False)
     for rule in base_rules:
         base_failed = base_failed | ~_passes(rule)
-    return measured.select(
-        "*", base_failed.alias("base_failed"), (F.size(failed) == 0).alias("kept"), failed.alias("failed")
-    )
+    # Always true, but no plain function of the row: else Spark would move a filter on ``kept`` below
+    # the measures and repeat them in it, many times over.
+    measured_once = F.monotonically_increasing_id() >= 0
+    kept = (F.size(failed) == 0) & measured_once
+    return measured.select("*", base_failed.alias("base_failed"), kept.alias("kept"), failed.alias("failed"))
