@@ -9,7 +9,7 @@ pairs under the threshold are found, and a pair with similarity 0.8 is over it a
 four times in ten thousand. Pairs found are confirmed on the full sets.
 
 Groups of copies are never expanded into pairs. Equal sets are one class. Of the classes that
-meet under a key, each is compared with the first one only. Where that leaves a key's
+meet under a key, each is compared with one only. Where that leaves a key's
 classes unconnected, the ones not yet connected are compared with each other.
 """
 
@@ -29,6 +29,8 @@ from pickwise.plans.workspace import run_folder
 CHUNKS, PLACES = 21, 6
 # Differing places up to which all pairs are found.
 MOST_ERRORS = 2 * CHUNKS - 1
+# How many classes of a large group the others are compared with at first.
+ROOTS = 8
 
 _HASHES = CHUNKS * PLACES
 _rng = np.random.default_rng(20)
@@ -144,19 +146,13 @@ class _Search:
         table.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def links(self, name: str, pairs: DataFrame, classes: DataFrame) -> DataFrame:
-        """Those of the distinct ``pairs`` (a, b) of classes that are similar enough, on their full sets."""
-        signed = classes.select("class", "signature")
-        near = (
-            pairs.join(signed.toDF("a", "x"), "a")
-            .join(signed.toDF("b", "y"), "b")
-            .select("a", "b", "x", "y")
-            .mapInArrow(_near, "a bigint, b bigint")
-        )
-        near = self.stored(f"{name}-near", near)
-        asked = near.select(F.col("a").alias("class")).union(near.select("b")).distinct()
-        # The text of each class's first document. Its shingles are made again, as those of all
-        # documents would take more room than the corpus; repeats of its row add nothing.
+    def sets(self, name: str, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+        """The full set of each class in ``pairs``, from its first document's text.
+
+        The shingles are made again, as those of all documents would take more room than the
+        corpus. Repeats of a row add nothing.
+        """
+        asked = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
         asked = classes.join(asked, "class").select("class", "high", "low", "text_hash", F.col("doc_id").alias("id"))
         texts = self.docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(asked, "text_hash")
         texts = texts.where(F.col("doc_id").eqNullSafe(F.col("id"))).select("class", "text", "high", "low")
@@ -172,8 +168,17 @@ class _Search:
                 rows = pa.record_batch([batch.column(0), pa.array(found, pa.binary())], ["class", "shingles"])
                 yield rows.filter(pa.array(own, pa.bool_()))
 
-        full = texts.mapInArrow(sets, "class bigint, shingles binary").groupBy("class").agg(F.first("shingles").alias("shingles"))
-        full = self.stored(f"{name}-sets", full)
+        full = texts.mapInArrow(sets, "class bigint, shingles binary")
+        return self.stored(f"{name}-sets", full.groupBy("class").agg(F.first("shingles").alias("shingles")))
+
+    def near(self, name: str, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+        """Those of the distinct ``pairs`` (a, b) of classes whose signatures are near."""
+        signed = classes.select("class", "signature")
+        rows = pairs.join(signed.toDF("a", "x"), "a").join(signed.toDF("b", "y"), "b").select("a", "b", "x", "y")
+        return self.stored(f"{name}-near", rows.mapInArrow(_near, "a bigint, b bigint"))
+
+    def links(self, name: str, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Those of the ``pairs`` whose full sets have enough in common."""
         share = self.share
 
         def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +192,7 @@ class _Search:
                     kept.append(100 * common >= share * (len(both) - common))
                 yield pa.record_batch([c.filter(pa.array(kept, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-        found = near.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").select("a", "b", "x", "y")
+        found = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
         return self.stored(f"{name}-links", found.mapInArrow(similar, "a bigint, b bigint"))
 
 
@@ -219,23 +224,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> DataFra
     classes = search.stored("classes", classes)
 
     keys = classes.select("class", "signature").mapInArrow(_keys, "key bigint, class bigint")
-    shared = keys.groupBy("key").agg(F.min("class").alias("a"), F.count("*").alias("n")).where("n > 1")
-    met = search.stored("met", keys.join(search.stored("shared", shared), "key").where("class != a"))
-    links = search.links("first", met.select("a", F.col("class").alias("b")).distinct(), classes)
-
-    groups = search.stored("groups", connected_components(links).toDF("class", "group"))
-    of = F.coalesce("group", "class").alias("group")
-    members = (
-        met.where("n > 2").select("key", "class")
-        .union(met.where("n > 2").select("key", "a").distinct())
-        .join(groups, "class", "left")
-        .select("key", "class", of)
-    )
-    members = search.stored("members", members)
-    split = members.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.min("class").alias("tested")).where("x != y")
-    left, right = members.join(split, "key").where("class != tested").select("key", "class", "group"), members.toDF("key", "b", "other")
-    pairs = left.join(right, "key").where("class < b and group != other").select(F.col("class").alias("a"), "b").distinct()
-    more = search.links("rest", pairs, classes)
+    # Which class of a key the others are compared with differs from key to key, so a text is
+    # compared with several of a large group before it counts as outside.
+    root = F.min_by("class", F.xxhash64("class", F.pmod("key", F.lit(ROOTS)))).alias("root")
+    shared = keys.groupBy("key").agg(root, F.count("*").alias("n")).where("n > 1")
+    met = search.stored("met", keys.join(search.stored("shared", shared), "key"))
+    pairs = met.where("class != root").select(F.least("root", "class").alias("a"), F.greatest("root", "class").alias("b"))
+    near = search.near("first", pairs.distinct(), classes)
+    links = search.links("first", near, search.sets("first", near, classes))
+
+    groups = classes.select("class", F.col("n_shingles").alias("size")).join(connected_components(links).toDF("class", "group"), "class", "left")
+    groups = search.stored("groups", groups.withColumn("group", F.coalesce("group", "class")))
+    members = search.stored("members", met.where("n > 2").join(groups, "class").select("key", "class", "root", "group", "size"))
+    split = members.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
+    rest = search.stored("rest", members.join(split, "key").where("class != root").drop("root"))
+    # Sets whose sizes differ by more can't have the share in common.
+    alike = F.greatest("size", "other_size") * share <= F.least("size", "other_size") * 100
+    other = rest.toDF("key", "b", "other", "other_size")
+    pairs = rest.join(other, "key").where((F.col("class") < F.col("b")) & (F.col("group") != F.col("other")) & alike)
+    near = search.near("rest", pairs.select(F.col("class").alias("a"), "b").distinct(), classes)
+    more = search.links("rest", near, search.sets("rest", near, classes))
 
     component = connected_components(links.union(more)).toDF("class", "component")
     joined = classes.join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))
