@@ -10,7 +10,7 @@ from pickwise.functions.keys import MAX_CHAMPION_ID, MIN_CHAMPION_ID
 
 def rstrip_space(c: Column) -> Column:
     """Remove trailing white space, carriage returns included."""
-    return F.regexp_replace(c, r"\s+$", "")
+    return F.regexp_replace(c, r"\s+\z", "")
 
 
 def champion_id_from_text(c: Column) -> Column:
@@ -18,8 +18,8 @@ def champion_id_from_text(c: Column) -> Column:
 
     '19.0', '-5', '0', '1000', '' and full-width digits all give null.
     """
-    digits = c.rlike(r"^[0-9]+$")
-    value = F.when(digits & (F.length(F.ltrim(c, F.lit("0"))) <= 3), c.cast("bigint"))
+    digits = c.rlike(r"^[0-9]+\z")
+    value = F.when(digits & (F.length(F.ltrim(c, F.lit("0"))) <= 3), c.try_cast("bigint"))
     return F.when(value.between(MIN_CHAMPION_ID, MAX_CHAMPION_ID), value)
 
 
@@ -32,8 +32,8 @@ def file_key(path: Column, folder: str, suffix: str = ".json") -> Column:
 
 def account_id_from_file(path: Column) -> Column:
     """Account id of a match-list file ``accountIds/ID.json``; null when ID is not an integer."""
-    pattern = r"^accountIds/([0-9]{1,18})\.json$"
-    return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, 1).cast("bigint"))
+    pattern = r"^accountIds/([0-9]+)\.json\z"
+    return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, 1).try_cast("bigint"))
 
 
 def player_key_of_name(name: Column) -> Column:

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.operators.counters import counter_stats, pair_rows
+from pickwise.operators.counters import counter_stats
 
-# Relative standard errors: 0.5% for a single total, 1% per account.
+# Relative standard error of a single total, and the size of an account's sketch: 2^13 cells give about 1%.
 TOTAL_RSD = 0.005
-PER_KEY_RSD = 0.01
+SKETCH_LOG_K = 13
 
 # Count-min sketch shape: the overestimate of a cell exceeds 0.1% of the total with
 # probability at most 1000 / WIDTH (about 1.5%) per row, and DEPTH independent rows must
@@ -28,10 +28,14 @@ def approx_distinct_games(game_ids: DataFrame, rsd: float = TOTAL_RSD) -> DataFr
     return game_ids.agg(F.approx_count_distinct("game_id", rsd).cast("double").alias("estimated_games"))
 
 
-def approx_games_per_account(match_list_rows: DataFrame, rsd: float = PER_KEY_RSD) -> DataFrame:
-    return match_list_rows.groupBy("account_id").agg(
-        F.approx_count_distinct("game_id", rsd).cast("double").alias("estimated_games")
-    )
+def approx_games_per_account(match_list_rows: DataFrame) -> DataFrame:
+    """Estimated distinct games of each account.
+
+    These sketches hold the few games of most accounts as a short list and grow only with the
+    number of games, so millions of accounts take little room.
+    """
+    sketch = F.hll_sketch_agg("game_id", F.lit(SKETCH_LOG_K))
+    return match_list_rows.groupBy("account_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimated_games"))
 
 
 def _cells(width: int, depth: int):
@@ -46,13 +50,10 @@ def _cells(width: int, depth: int):
     )
 
 
-def pair_games_sketch(games: DataFrame, width: int = SKETCH_WIDTH, depth: int = SKETCH_DEPTH) -> DataFrame:
-    """Count-min sketch of games and wins per ordered champion pair: (row, cell, games, wins)."""
-    contributions = pair_rows(games)
-    hits = contributions.select(F.explode(_cells(width, depth)).alias("c"), "win")
-    return hits.groupBy("c.row", "c.cell").agg(
-        F.count(F.lit(1)).alias("games"), F.sum("win").cast("bigint").alias("wins")
-    )
+def pair_games_sketch(pairs: DataFrame, width: int = SKETCH_WIDTH, depth: int = SKETCH_DEPTH) -> DataFrame:
+    """Count-min sketch of counted pairs, (row, cell, games, wins); sketches of several batches add up."""
+    hits = pairs.select(F.explode(_cells(width, depth)).alias("c"), "games", "wins")
+    return hits.groupBy("c.row", "c.cell").agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
 
 
 def approx_champion_pair_games(
@@ -60,10 +61,11 @@ def approx_champion_pair_games(
 ) -> DataFrame:
     """Estimated games and wins of every pair present, never below the exact values.
 
-    The sketch has at most ``width`` x ``depth`` rows, so it is broadcast to the pairs.
+    Games are expanded and counted by pair once; the sketch and the list of pairs both come
+    from those counts. The sketch has at most ``width`` x ``depth`` rows, so it is broadcast.
     """
-    sketch = pair_games_sketch(games, width, depth)
-    pairs = pair_rows(games).select("adversary_id", "champion_id").distinct()
+    pairs = counter_stats(games).select("adversary_id", "champion_id", "games", "wins")
+    sketch = pair_games_sketch(pairs, width, depth)
     lookups = pairs.select("adversary_id", "champion_id", F.explode(_cells(width, depth)).alias("c")).select(
         "adversary_id", "champion_id", "c.row", "c.cell"
     )

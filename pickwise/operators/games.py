@@ -7,7 +7,6 @@ the one shuffle on ``game_id`` carries only the slim checked rows.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,11 +95,6 @@ def champion_results(outcomes: DataFrame, roster: DataFrame) -> DataFrame:
     return outcomes.join(names, "champion_id", "inner").select("name", "win")
 
 
-def union_outcomes(*outcome_tables: DataFrame) -> DataFrame:
-    """Concatenate outcome tables, keeping every copy."""
-    return reduce(DataFrame.unionByName, outcome_tables)
-
-
 def team_compositions(outcomes: DataFrame) -> DataFrame:
     """Each (game, team, outcome) group's sorted picks and its line-up key.
 
@@ -216,10 +210,6 @@ def ingest_games(rows: DataFrame) -> DataFrame:
     return keep_latest_copy(slim)
 
 
-def accepted_games(games: DataFrame) -> DataFrame:
-    return games.where(F.col("reject_reason").isNull())
-
-
 def game_reject_summary(games: DataFrame, rows_without_id: DataFrame) -> DataFrame:
     """Games per outcome ('accepted' or the reason), plus match rows lacking a game id."""
     per_reason = games.groupBy(
@@ -259,28 +249,29 @@ def unknown_champion_ids(games: DataFrame, known: DataFrame) -> DataFrame:
 LATE_AFTER_HOURS = 7 * 24
 
 
-def fetch_lag(games: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def fetch_lag(docs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """How late match files arrive, per week of play (weeks start on Monday, UTC).
 
-    For the kept copy of each game: hours from game creation to fetch. Per week: games,
+    For each match file, re-fetched copies included: hours from game creation to fetch. Per week: files,
     approximate 50th, 90th and 99th percentiles (rank error at most 1/``accuracy`` of the
-    week's games), the maximum, and the share fetched more than a week after play.
+    week's files), the maximum, and the share fetched more than a week after play.
     Percentile sketches merge partially on each task, so a busy week never gathers its
     values in one place.
     """
     lag = (F.unix_micros("fetched_at") - F.unix_micros("game_creation")) / F.lit(3_600_000_000.0)
     week = F.trunc(utc_day(F.col("game_creation")), "week")
-    rows = games.select(week.alias("week"), lag.alias("lag_hours"))
+    files = docs.select("source_file", "fetched_at", "game_creation").distinct()
+    rows = files.select(week.alias("week"), lag.alias("lag_hours"))
     quantiles = F.percentile_approx("lag_hours", [0.5, 0.9, 0.99], accuracy)
     agg = rows.groupBy("week").agg(
-        F.count(F.lit(1)).alias("games"),
+        F.count(F.lit(1)).alias("files"),
         quantiles.alias("_q"),
         F.max("lag_hours").alias("max_hours"),
         F.avg((F.col("lag_hours") > LATE_AFTER_HOURS).cast("double")).alias("late_share"),
     )
     return agg.select(
         "week",
-        "games",
+        "files",
         F.col("_q")[0].alias("p50_hours"),
         F.col("_q")[1].alias("p90_hours"),
         F.col("_q")[2].alias("p99_hours"),

@@ -100,6 +100,11 @@ def read_champions(spark: SparkSession, folder: str) -> DataFrame:
     return src.champions(_t(spark, folder, "champion_catalog"))
 
 
+def champion_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Champions renamed or redrawn from one catalog release to the next, so stored reports can be refreshed."""
+    return src.champion_changes(_t(spark, folder, "champion_catalog"))
+
+
 def read_counter_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Valid statistic lines as typed rows; the others go to a quarantine folder."""
     lines = _t(spark, folder, "stat_lines")
@@ -221,7 +226,7 @@ def counter_stats_file(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "counter_stats_file")
     src.write_counter_stats(counters.counter_stats(_games(spark, folder)), out)
     lines = src.read_counter_stats_text(spark, out)
-    return src.valid_counter_stats(lines)
+    return src.valid_counter_stats(lines, strict=True)  # our own file: a bad line is a fault
 
 
 def counter_stats_by_patch(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +351,7 @@ def reachable_games(spark: SparkSession, folder: str) -> DataFrame:
     docs = _t(spark, folder, "match_docs")
     lists = src.match_lists(_t(spark, folder, "match_list_entries"))
     reached = discovery.reachable_games(
-        _league_accounts(spark, folder), lists, discovery.game_accounts(docs)
+        _league_accounts(spark, folder), lists, discovery.game_accounts(src.read_match_accounts(spark, folder))
     )
     out = run_folder(spark, "reachable_games")
     reached.write.parquet(f"{out}/reached")
@@ -422,4 +427,4 @@ def answer_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How late match files arrive per week of play: delay percentiles and late share."""
-    return games.fetch_lag(read_matches(spark, folder))
+    return games.fetch_lag(_t(spark, folder, "match_docs"))

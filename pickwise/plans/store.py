@@ -2,10 +2,14 @@
 
 Layout under the store's root folder (A is one attempt at a batch):
 
-    candidates/batch=K/attempt=A/                batch K's checked rows, one per game
-    changes/batch=K/attempt=A/                   games whose kept copy batch K set: new and old rows
-    tables/<table>/batch=K/attempt=A/bucket=B/   rows batch K wrote for bucket B of a table
-    commits/batch=K/attempt=A/                   commit record: every (table, bucket) and its folders
+    candidates/batch=V/attempt=A/                checked rows, one per game; removed once committed
+    changes/batch=V/attempt=A/                   games whose kept copy is new, with the old; removed, too
+    tables/<table>/batch=V/attempt=A/bucket=B/   rows version V wrote for bucket B of a table
+    commits/batch=V/attempt=A/                   commit record: every (table, bucket) and its folders
+
+The store numbers its versions itself, one after the other. Batches come from named sources,
+each with its own numbers; a commit record says how far each source has got, so two streams,
+or one that starts anew, never take each other's batches for their own.
 
 Every table is split into buckets by a hash of its key, and a bucket is a short list of
 folders. A batch appends a folder to the buckets that only gain rows (new games, signed
@@ -14,7 +18,7 @@ list has grown past ``max_folders`` (compaction). So a batch costs in proportion
 size, not to the history. The commit record lists the current folders of every bucket (at
 most tables x buckets x max_folders entries). Readers follow the newest complete record, so
 files of an interrupted attempt are never read; running the batch again makes a new attempt
-and commits it. Nothing is ever overwritten or deleted: folders left by interrupted
+and commits it. Nothing is ever overwritten: folders left by interrupted
 attempts are inert and can be removed by whoever operates the store. A batch already
 committed is skipped; one that sets no kept copy changes nothing.
 
@@ -48,11 +52,6 @@ def _jfs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _jfs(spark, path)
-    return bool(fs.exists(p))
-
-
 def complete_batches(spark: SparkSession, folder: str) -> dict[int, str]:
     """Finished batches under ``folder``: batch number to its first finished attempt folder.
 
@@ -189,8 +188,8 @@ class MatchStore:
 
     Choose ``buckets`` so that one bucket of the games table stays within one task's
     comfortable size (a few hundred MB): stored rows are slim (keys, sorted ids, times),
-    so a table of N games needs about N / 2,000,000 buckets. The bucket count is fixed for
-    the life of a store. ``max_folders`` bounds how many appended folders a bucket
+    so a table of N games needs about N / 2,000,000 buckets. The bucket count and the
+    aggregates are fixed for the life of a store; opening it with others fails. ``max_folders`` bounds how many appended folders a bucket
     collects before the next batch touching it compacts it.
     """
 
@@ -213,16 +212,53 @@ class MatchStore:
     def _bucket(self, table: _Table) -> Column:
         return F.pmod(F.xxhash64(*table.key), F.lit(self.buckets)).cast("int")
 
-    def committed(self) -> list[int]:
-        return list(complete_batches(self.spark, f"{self.root}/commits"))
+    def _commit(self, version: int) -> str | None:
+        """Folder of a finished commit record."""
+        folder = f"{self.root}/commits/batch={version}"
+        fs, _ = _jfs(self.spark, folder)
+        for attempt in sorted(subfolders(self.spark, folder, "attempt=")):
+            done = f"{folder}/attempt={attempt}"
+            if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{done}/_SUCCESS")):
+                return done
+        return None
+
+    def _newest(self) -> int:
+        """The last version, -1 for none. Versions have no gaps, so a search in halves finds it."""
+        above = 1
+        while self._commit(above - 1):
+            above *= 2
+        low, high = above // 2 - 1, above - 1
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self._commit(middle) else (low, middle)
+        return low
+
+    def _record(self) -> dict:
+        """The newest commit record, checked against how the store was opened."""
+        version = self._newest()
+        tables = [t.name for t in self.tables]
+        if version < 0:
+            return {"version": -1, "buckets": self.buckets, "names": tables, "sources": {}, "tables": {}}
+        record = json.loads(read_small_text(self.spark, self._commit(version)))
+        if record["buckets"] != self.buckets or sorted(record["names"]) != sorted(tables):
+            raise ValueError(f"the store has {record['buckets']} buckets and the tables {record['names']}")
+        return record
+
+    def version(self) -> int:
+        """Number of the newest version, from 0; -1 when the store is empty."""
+        return self._newest()
+
+    def committed(self) -> dict[str, int]:
+        """The last batch of each source that the store holds."""
+        return self._record()["sources"]
 
     def _state(self) -> dict[str, dict[int, list[str]]]:
         """For every table and bucket, its current folders (``batch=K/attempt=A``)."""
-        done = complete_batches(self.spark, f"{self.root}/commits")
-        if not done:
-            return {}
-        record = read_small_text(self.spark, done[max(done)]).strip()
-        return {t: {int(b): list(fs) for b, fs in m.items()} for t, m in json.loads(record).items()}
+        return self._folders(self._record())
+
+    @staticmethod
+    def _folders(record: dict) -> dict[str, dict[int, list[str]]]:
+        return {t: {int(b): list(fs) for b, fs in m.items()} for t, m in record["tables"].items()}
 
     def _read_folders(self, table: _Table, state, buckets=None) -> DataFrame:
         """Raw rows of a table's folders (all buckets, or the given ones), with ``_bucket``."""
@@ -324,19 +360,21 @@ class MatchStore:
         )
         return rows, whole
 
-    def merge_batch(self, batch_rows: DataFrame, batch: int) -> bool:
+    def merge_batch(self, batch_rows: DataFrame, batch: int, source: str = "") -> bool:
         """Fold one batch of match rows into the store; False if it was already committed.
 
-        Batches are numbered in arrival order. ``batch_rows`` has the match table's
+        Each ``source`` numbers its batches in arrival order. One writer at a time merges into a
+        store. ``batch_rows`` has the match table's
         columns; copies within and across batches are reduced by the kept-copy rule.
         """
-        done = self.committed()
-        if batch in done:
+        record = self._record()
+        last = record["sources"].get(source, -1)
+        if batch == last:
             return False
-        if done and batch < done[-1]:
-            raise ValueError(f"batch {batch} arrives after committed batch {done[-1]}")
-        state = self._state()
-        folder = f"batch={batch}/attempt={uuid.uuid4().hex}"
+        if batch < last:
+            raise ValueError(f"batch {batch} arrives after committed batch {last}")
+        state = self._folders(record)
+        folder = f"batch={record['version'] + 1}/attempt={uuid.uuid4().hex}"
         changes = self._changes(batch_rows, state, folder)
         new_state = {t.name: {b: list(fs) for b, fs in state.get(t.name, {}).items()} for t in self.tables}
         replaced = set(self._buckets_of(changes.where(F.col("old").isNotNull())))
@@ -351,8 +389,15 @@ class MatchStore:
                 buckets.pop(b, None)
             for b in written:
                 buckets[b] = [folder] if b in whole else buckets.get(b, []) + [folder]
-        record = json.dumps({t: {str(b): fs for b, fs in sorted(m.items())} for t, m in new_state.items()})
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(
+        record |= {
+            "version": record["version"] + 1,
+            "sources": record["sources"] | {source: batch},
+            "tables": {t: {str(b): fs for b, fs in sorted(m.items())} for t, m in new_state.items()},
+        }
+        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(
             f"{self.root}/commits/{folder}"
         )
+        for made in ("candidates", "changes"):  # by this call, and of no more use
+            fs, path = _jfs(self.spark, f"{self.root}/{made}/{folder}")
+            fs.delete(path, True)
         return True

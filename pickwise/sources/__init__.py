@@ -1,6 +1,6 @@
 """Readers for the raw documents and writers for the files the jobs produce."""
 
-from pickwise.sources.tables import read_table
+from pickwise.sources.tables import read_match_accounts, read_table
 from pickwise.sources.api_files import (
     read_catalog_files,
     read_featured_files,
@@ -17,7 +17,7 @@ from pickwise.sources.crawl import (
     match_lists,
     match_list_rows,
 )
-from pickwise.sources.catalog import champions, latest_champions
+from pickwise.sources.catalog import champions, champion_changes, latest_champions
 from pickwise.sources.stats import (
     counter_stat_lines,
     read_counter_stats_text,
@@ -43,6 +43,7 @@ __all__ = [
     "champions",
     "counter_stat_lines",
     "featured_game_ids",
+    "champion_changes",
     "latest_champions",
     "league_entries",
     "league_names",
@@ -51,6 +52,7 @@ __all__ = [
     "match_rows",
     "read_answer_documents",
     "read_counter_stats_text",
+    "read_match_accounts",
     "read_match_docs",
     "read_match_files",
     "read_request_files",

@@ -62,7 +62,6 @@ def match_rows(docs: DataFrame) -> DataFrame:
     """Match documents that have a game id, every copy kept, with the columns jobs use.
 
     The declared schema already limits teams to (teamId, win) and picks to (teamId,
-    championId, accountId), and picks' account ids are only read where used, so no
-    per-row reshaping is needed here.
+    championId), so no per-row reshaping is needed here.
     """
     return docs.where(F.col("game_id").isNotNull()).select(*MATCH_COLUMNS)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 # A JSON string literal, written so that the regex engine loops per escape, not per
-# character; and what an array of strings leaves once its string literals are removed.
+# character; and what an array of strings leaves once each literal is a single quote mark.
 STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-ARRAY_SKELETON = r"^\s*\[[\s,]*\]\s*$"
+ARRAY_SKELETON = r'^\s*\[\s*("\s*(,\s*"\s*)*+)?\]\s*\z'
 
 
 def requests(pick_requests: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def requests(pick_requests: DataFrame) -> DataFrame:
     is not an array of strings gives null (the JSON reader alone would turn numbers into
     text), and "[]" gives an empty array.
     """
-    only_strings = F.regexp_replace("body", STRING_LITERAL, "").rlike(ARRAY_SKELETON)
+    only_strings = F.regexp_replace("body", STRING_LITERAL, '"').rlike(ARRAY_SKELETON)
     parsed = F.when(only_strings, F.from_json("body", "array<string>"))
     return pick_requests.select("request_file", parsed.alias("raw_ids"))
 

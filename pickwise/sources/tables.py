@@ -14,7 +14,6 @@ _PARTICIPANT = T.StructType(
     [
         T.StructField("teamId", T.LongType()),
         T.StructField("championId", T.LongType()),
-        T.StructField("accountId", T.LongType()),
     ]
 )
 
@@ -120,33 +119,13 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-# Tables whose rows carry per-row work (checks, parsing, unnesting), with the key to spread
-# them on when their scan is split too little: the key of their first shuffle, so that
-# shuffle finds the rows in place; None spreads round-robin. Snapshot and catalog tables
-# hold few documents and are read as they are.
-SPREAD_KEYS = {
-    "match_docs": "game_id",
-    "match_list_entries": None,
-    "fetch_log": None,
-    "pick_requests": None,
-    "stat_lines": None,
-}
-
-
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Rebalance a scan that yields fewer splits than the session has cores.
-
-    A table stored as a few large row groups is read by a few tasks, and all per-row work
-    up to the first shuffle would run in them. Large inputs split into many tasks already
-    and are returned unchanged. Only planning is needed to count the splits.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.parquet`` with its declared schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_match_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Game ids of the match table with each participant's account."""
+    account = T.ArrayType(T.StructType([T.StructField("accountId", T.LongType())]))
+    schema = T.StructType([SCHEMAS["match_docs"]["game_id"], T.StructField("participants", account)])
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/match_docs.parquet")

@@ -1,7 +1,8 @@
 """Match files as a stream: every micro-batch is folded into a ``MatchStore``.
 
 The stream reads new match files from a landing folder with the match table's declared
-schema. Each micro-batch goes to ``MatchStore.merge_batch`` under its epoch number, so the
+schema. Each micro-batch goes to ``MatchStore.merge_batch`` under its epoch number and the id that
+Spark gives a stream with its checkpoint, so streams that share a store don't mix, and the
 stream's own checkpoint (which offsets were read) and the store's commit records (which
 epochs were folded in) together give exactly-once results across stops and restarts: an
 epoch replayed after a stop is either skipped (already committed) or redone from scratch.
@@ -46,9 +47,10 @@ def start_match_ingest(
     """
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        changed = store.merge_batch(batch, epoch)
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        changed = store.merge_batch(batch, epoch, source=stream)
         if changed and publish_stats_to:
-            folder = f"{publish_stats_to}/batch={epoch}/attempt={uuid.uuid4().hex}"
+            folder = f"{publish_stats_to}/batch={store.version()}/attempt={uuid.uuid4().hex}"
             write_counter_stats(store.counter_stats(), folder)
 
     writer = match_file_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(fold)

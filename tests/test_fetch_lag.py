@@ -6,12 +6,14 @@ from paths import table_folder
 from pyspark.sql import functions as F
 
 from pickwise.plans import jobs
+from pickwise.sources import read_table
 
 
 def test_fetch_lag_matches_exact_percentiles(spark):
     path = table_folder("sf0.01")
     got = {r.week: r for r in jobs.fetch_lag(spark, path).collect()}
-    kept = jobs.read_matches(spark, path).select(
+    docs = read_table(spark, path, "match_docs").select("source_file", "fetched_at", "game_creation").distinct()
+    kept = docs.select(
         F.date_trunc("week", "game_creation").cast("date").alias("week"),
         ((F.unix_micros("fetched_at") - F.unix_micros("game_creation")) / 3.6e9).alias("lag"),
     )
@@ -22,7 +24,7 @@ def test_fetch_lag_matches_exact_percentiles(spark):
     for week, lags in exact.items():
         lags.sort()
         row = got[week]
-        assert row.games == len(lags)
+        assert row.files == len(lags)
         assert math.isclose(row.max_hours, lags[-1])
         assert math.isclose(row.late_share, sum(x > 168 for x in lags) / len(lags))
         for q, value in ((0.5, row.p50_hours), (0.9, row.p90_hours), (0.99, row.p99_hours)):

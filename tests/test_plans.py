@@ -34,10 +34,14 @@ def test_match_scan_reads_only_used_fields(spark):
     from pickwise.operators import games, teams
 
     docs = src.read_table(spark, table_folder("sf0.001"), "match_docs")
-    plan = _plan(teams.team_matchups(games.ingest_games(src.match_rows(docs))))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "bans" not in scan and "spell1Id" not in scan and "accountId" not in scan
-    assert "IsNotNull(game_id)" in scan
+    # The plan's text shortens a long schema, so the scan itself is asked.
+    plan = teams.team_matchups(games.ingest_games(src.match_rows(docs)))._jdf.queryExecution()
+    leaves = plan.sparkPlan().collectLeaves()
+    read = " ".join(leaves.apply(i).requiredSchema().json() for i in range(leaves.size()))
+    assert "championId" in read
+    for unused in ("bans", "spell1Id", "accountId"):
+        assert unused not in read
+    assert "IsNotNull(game_id)" in plan.executedPlan().toString()
 
 
 @pytest.mark.parametrize(
@@ -71,13 +75,14 @@ def test_pair_statistics_cost_at_most_three_shuffles(spark):
     assert "Generate explode" in plan
 
 
-def test_copies_are_trimmed_before_the_shuffle_on_split_input(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 16])
+def test_copies_are_trimmed_before_the_only_shuffle(spark, tmp_path, files):
     from pickwise import sources as src
     from pickwise.operators import games
 
     docs = src.read_table(spark, table_folder("sf0.001"), "match_docs")
-    docs.repartition(16).write.parquet(str(tmp_path / "docs"))
-    split = src.read_match_docs(spark, str(tmp_path / "docs"))
+    docs.repartition(files).write.parquet(str(tmp_path / "match_docs.parquet"))
+    split = src.read_table(spark, str(tmp_path), "match_docs")
     plan = _plan(games.ingest_games(src.match_rows(split)))
     lines = plan.splitlines()
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(game_id" in line)
