@@ -94,8 +94,8 @@ def _has_letter(text: str | None) -> bool:
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: int = 7) -> Model:
     """Learn from ``text`` and ``lang`` of ``labelled``; rows without either are left out.
 
-    About ``per_language`` documents of each language are used, chosen by a hash of their
-    text. Of them, executors send the driver how often each bucket occurs in the whole text, so a
+    About ``per_language`` distinct texts of each language are used at most, chosen by a hash
+    of the text. Of them, executors send the driver how often each bucket occurs in the whole text, so a
     very long text is no larger there than ``BUCKETS`` counts.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
@@ -120,7 +120,9 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: in
                     {"lang": batch.column(1)[first : first + len(rows)], "buckets": pa.array(own), "times": pa.array(times)}
                 )
 
-    rows = known.where(chosen).orderBy(F.xxhash64("text")).mapInArrow(count, "lang string, buckets binary, times binary").collect()
+    # Copies are drawn together, so only one of each text is taken.
+    sample = known.where(chosen).dropDuplicates(["text", "lang"])
+    rows = sample.orderBy(F.xxhash64("text")).mapInArrow(count, "lang string, buckets binary, times binary").collect()
     rows = [r for r in rows if r["buckets"]]
     return fit(
         [r["lang"] for r in rows],
