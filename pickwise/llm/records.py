@@ -80,6 +80,8 @@ def read_at(file: BinaryIO, offset: int, size: int) -> tuple[int | None, np.ndar
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
     """Encode ``doc_id`` and ``text`` into ``folder/records`` and index them in ``folder/index``.
 
+    ``folder/files`` has the number of ids in each file.
+
     Null text counts as empty, documents without an id come first, repeated rows give a
     record each, and other columns are ignored. The index has one row per record: ``file``,
     ``offset`` and ``size`` in bytes, ``doc_id``, ``n_tokens``, and ``file_start``, the ids before it in its file.
@@ -113,6 +115,9 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     _scan(spark, folder, _index_rows, "file string, offset bigint, size bigint, doc_id bigint, n_tokens bigint, file_start bigint").write.parquet(
         f"{folder}/index"
     )
+    # A short table of its own: Spark knows its size before a reader joins it.
+    totals = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    totals.write.parquet(f"{folder}/files")
 
 
 def _scan(spark: SparkSession, folder: str, rows, schema: str) -> DataFrame:
@@ -165,12 +170,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     # One row per file: file names ascend with doc_id.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (
-        spark.read.parquet(f"{folder}/index")
-        .groupBy("file")
-        .agg(F.sum("n_tokens").alias("n"))
-        .select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    )
+    files = spark.read.parquet(f"{folder}/files").select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     rows = _scan(spark, folder, _token_rows, "file string, offset bigint, doc_id bigint, file_start bigint, n_tokens bigint, ids binary")
     return rows.join(files, "file").select(
         "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids", "file", "offset"
