@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.operators.recommend import request_adversaries
@@ -85,76 +85,54 @@ def draft_win_model(games: DataFrame, holdout_percent: int = 20) -> DataFrame:
     )
 
 
-def token_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """The regression's weight per token, as (kind, champion_id, enemy_id, weight).
+def pick_scores(spark: SparkSession, model: PipelineModel) -> tuple[DataFrame, list[int], list[float]]:
+    """What the model's weights say about each pick: (scores by enemy, candidates, their own scores).
 
-    A fitted Spark ML model keeps its vocabulary and weights on the driver; this table is
-    as large as that vocabulary (bounded by ``MAX_TOKENS``).
+    Candidates are the champions the model has seen on a team often enough to have a weight
+    (``min_games`` of ``fit_draft_model``). The table has a row per enemy, ``scores`` holding what
+    that enemy adds to each candidate's score, and minus infinity for itself. Ids lie in
+    1-999, so it has at most 999 x 999 numbers; a fitted model is on Spark's driver anyway.
     """
-    vocabulary = model.stages[0].vocabulary
-    weights = model.stages[1].coefficients.toArray().tolist()
-    table = spark.createDataFrame(list(zip(vocabulary, weights)), "token string, weight double")
-    parts = F.split(F.substring("token", 2, 20), "_")
-    return table.select(
-        F.substring("token", 1, 1).alias("kind"),
-        parts[0].cast("bigint").alias("champion_id"),
-        F.try_element_at(parts, F.lit(2)).cast("bigint").alias("enemy_id"),
-        "weight",
-    )
+    weights = dict(zip(model.stages[0].vocabulary, model.stages[1].coefficients.toArray().tolist(), strict=True))
+    candidates = sorted(int(token[1:]) for token in weights if token.startswith("a"))
+    enemies = sorted({*candidates, *(int(token[1:]) for token in weights if token.startswith("e"))})
+    rows = [
+        (
+            enemy,
+            [
+                float("-inf") if c == enemy else weights.get(f"e{enemy}", 0.0) + weights.get(f"p{c}_{enemy}", 0.0)
+                for c in candidates
+            ],
+        )
+        for enemy in enemies
+    ]
+    table = spark.createDataFrame(rows, "adversary_id bigint, scores array<double>")
+    return table, candidates, [model.stages[1].intercept + weights[f"a{c}"] for c in candidates]
 
 
-def learned_counter_picks(spark: SparkSession, games: DataFrame, validated: DataFrame, roster: DataFrame) -> DataFrame:
-    """For every accepted request, the pick the model rates most likely to win against it.
+def best_picks(spark: SparkSession, model: PipelineModel, validated: DataFrame, roster: DataFrame) -> DataFrame:
+    """For every accepted request, the pick that ``model`` rates most likely to win against it.
 
-    Every champion the model has seen on a team is a candidate (those already on the enemy
-    side are skipped); a candidate's score adds its own weight, the enemies' weights and its
-    pair weights against each enemy. Candidates per request are bounded by the 999 ids.
+    Each distinct enemy line-up is scored once: its enemies' scores (at most five arrays) are
+    added up in its row, so candidates never become rows. Of equally good picks, the
+    smallest id is taken.
     """
-    model = fit_draft_model(draft_rows(games))
-    weights = token_weights(spark, model)
-    intercept = float(model.stages[1].intercept)
-    own = weights.where(F.col("kind") == "a").select("champion_id", F.col("weight").alias("own_weight"))
-    against = weights.where(F.col("kind") == "e").select(
-        F.col("champion_id").alias("adversary_id"), F.col("weight").alias("enemy_weight")
-    )
-    pair = weights.where(F.col("kind") == "p").select(
-        "champion_id", F.col("enemy_id").alias("adversary_id"), F.col("weight").alias("pair_weight")
-    )
-    enemies = request_adversaries(validated)
-    base = (
-        enemies.join(F.broadcast(against), "adversary_id", "left")
-        .groupBy("request_file")
-        .agg(
-            F.collect_set("adversary_id").alias("enemy_ids"),
-            F.sum(F.coalesce("enemy_weight", F.lit(0.0))).alias("enemy_part"),
-        )
-    )
-    # The candidates are the model's own-side vocabulary, already held on the driver.
-    vocabulary = model.stages[0].vocabulary
-    candidate_ids = sorted(int(t[1:]) for t in vocabulary if t.startswith("a"))
-    rows = base.select(
-        "request_file",
-        "enemy_ids",
-        "enemy_part",
-        F.explode(F.array(*[F.lit(c).cast("bigint") for c in candidate_ids])).alias("champion_id"),
-    ).where(~F.array_contains("enemy_ids", F.col("champion_id")))
-    # Pair weights number at most 999 x 999 (one per own-against-enemy token), so they are
-    # broadcast: a popular enemy then spreads over all tasks instead of a few join keys.
-    with_pairs = rows.select(
-        "request_file", "champion_id", "enemy_part", F.explode("enemy_ids").alias("adversary_id")
-    ).join(F.broadcast(pair), ["champion_id", "adversary_id"], "left")
-    scored = (
-        with_pairs.groupBy("request_file", "champion_id")
-        .agg(F.first("enemy_part").alias("enemy_part"), F.sum(F.coalesce("pair_weight", F.lit(0.0))).alias("pair_part"))
-        .join(F.broadcast(own), "champion_id", "inner")
-        .withColumn("logit", F.lit(intercept) + F.col("own_weight") + F.col("enemy_part") + F.col("pair_part"))
-    )
-    order = Window.partitionBy("request_file").orderBy(F.col("logit").desc(), F.col("champion_id").asc())
-    best = scored.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
-    named = best.join(F.broadcast(roster.select("champion_id", "name")), "champion_id", "left")
-    return named.select(
-        "request_file",
-        "champion_id",
-        "name",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("logit")))).alias("win_probability"),
+    by_enemy, candidates, own = pick_scores(spark, model)
+    requests = request_adversaries(validated).groupBy("request_file").agg(
+        F.sort_array(F.collect_set("adversary_id")).alias("enemy_ids")
     )
+    line_ups = requests.select("enemy_ids").distinct().withColumn("adversary_id", F.explode("enemy_ids"))
+    known = line_ups.join(F.broadcast(by_enemy), "adversary_id", "left").groupBy("enemy_ids").agg(F.collect_list("scores").alias("all"))
+    start = F.lit(own) if own else F.array().cast("array<double>")
+    total = F.aggregate("all", start, lambda s, x: F.zip_with(s, x, lambda a, b: a + b))
+    rated = F.transform(total, lambda score, i: F.struct(score.alias("score"), (-i).alias("place")))
+    best = known.select("enemy_ids", F.array_max(rated).alias("best")).where("best.score > double('-infinity')")
+    ids = F.lit(candidates) if candidates else F.array().cast("array<int>")
+    picks = best.select("enemy_ids", F.get(ids, -F.col("best.place")).cast("bigint").alias("champion_id"), "best.score")
+    named = requests.join(picks, "enemy_ids").join(F.broadcast(roster.select("champion_id", "name")), "champion_id", "left")
+    return named.select("request_file", "champion_id", "name", (1 / (1 + F.exp(-F.col("score")))).alias("win_probability"))
+
+
+def learned_counter_picks(spark: SparkSession, games: DataFrame, validated: DataFrame, roster: DataFrame) -> DataFrame:
+    """``best_picks`` of a model fitted on all accepted games."""
+    return best_picks(spark, fit_draft_model(draft_rows(games)), validated, roster)

@@ -1,4 +1,4 @@
-"""Pick requests as a stream, answered against fixed pair statistics.
+"""Pick requests as a stream, answered against the current pair statistics.
 
 Each micro-batch of saved requests is validated and joined to the top-counter table (at
 most 999 x k rows, broadcast). Answers and answer documents of epoch K are written to a new
@@ -14,11 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pickwise.operators.counters import top_counters
 from pickwise.operators.recommend import answer_documents, answer_requests, validate_requests
 from pickwise.plans.store import complete_batches
 from pickwise.sources.requests import requests
 from pickwise.sources.sinks import write_answer_documents
+from pickwise.sources.stats import read_counter_stats_text, valid_counter_stats
 from pickwise.sources.tables import SCHEMAS
+from pickwise.streaming.matches import latest_published
 
 
 def start_request_answers(
@@ -28,15 +31,24 @@ def start_request_answers(
     out: str,
     top: DataFrame,
     *,
+    stats_from: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start answering requests that arrive in ``landing`` (files of the request table)."""
+    """Start answering requests that arrive in ``landing`` (files of the request table).
+
+    With ``stats_from``, the folder to which ``start_match_ingest`` publishes statistics, each
+    micro-batch is answered from the newest file there; ``top`` serves until there is one.
+    """
     top = top.cache()
 
+    def current_top() -> DataFrame:
+        newest = latest_published(spark, stats_from) if stats_from else None
+        return top_counters(valid_counter_stats(read_counter_stats_text(spark, newest), strict=True)) if newest else top
+
     def answer(batch: DataFrame, epoch: int) -> None:
         folder = f"batch={epoch}/attempt={uuid.uuid4().hex}"
-        answers = answer_requests(validate_requests(requests(batch)), top)
+        answers = answer_requests(validate_requests(requests(batch)), current_top())
         answers.write.parquet(f"{out}/answers/{folder}")
         stored = spark.read.parquet(f"{out}/answers/{folder}")
         write_answer_documents(answer_documents(stored), f"{out}/documents/{folder}")

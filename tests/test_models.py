@@ -5,6 +5,7 @@ import math
 from paths import table_folder
 from pyspark.sql import functions as F
 
+from pickwise.operators import draft_model
 from pickwise.plans import jobs
 
 
@@ -30,3 +31,23 @@ def test_every_accepted_request_gets_one_pick_off_the_enemy_team(spark):
     clash = picks.join(validated, "request_file").where(F.array_contains("champion_ids", F.col("champion_id")))
     assert clash.count() == 0
     assert picks.where((F.col("win_probability") <= 0) | (F.col("win_probability") >= 1)).count() == 0
+
+
+def test_pick_is_the_best_of_all_candidates(spark):
+    path = table_folder("sf0.001")
+    rows = draft_model.draft_rows(jobs.ingest_match_files(spark, path))
+    model = draft_model.fit_draft_model(rows)
+    validated = jobs.validate_requests(spark, path).where(F.col("reject_reason").isNull()).limit(20).persist()
+    roster = spark.createDataFrame([(1, "one")], "champion_id bigint, name string")
+    picks = {r.request_file: r for r in draft_model.best_picks(spark, model, validated, roster).collect()}
+
+    candidates = [int(t[1:]) for t in model.stages[0].vocabulary if t.startswith("a")]
+    every = validated.select("request_file", "champion_ids", F.explode(F.lit(candidates).cast("array<bigint>")).alias("pick"))
+    every = every.where(~F.array_contains("champion_ids", F.col("pick")))
+    every = every.withColumn("tokens", draft_model._tokens(F.array("pick"), F.col("champion_ids")))
+    scored = draft_model.win_probability(model, every).select("request_file", "pick", "win_probability").collect()
+    assert len(picks) == validated.count()
+    for name, found in picks.items():
+        chances = {r.pick: r.win_probability for r in scored if r.request_file == name}
+        assert math.isclose(chances[found.champion_id], max(chances.values()), rel_tol=1e-9)
+        assert math.isclose(found.win_probability, chances[found.champion_id], rel_tol=1e-9)
