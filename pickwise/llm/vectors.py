@@ -181,15 +181,13 @@ def _near_blocks(blocks: DataFrame, distance: float, folder: str) -> DataFrame:
             total = total + one(i) * one(i)
         return total
 
-    pairs = None
+    # The topmost runs are at most RUN, so one run holds them all.
+    pairs = spark.createDataFrame([(0, 0)], "a_node bigint, b_node bigint")
     for level in reversed(levels):
         a, b = (level.select(*(F.col(c).alias(f"{side}_{c}") for c in level.columns)) for side in "ab")
-        if pairs is None:  # the topmost runs are at most RUN
-            joined = a.withColumn("_all", F.lit(1)).join(b.withColumn("_all", F.lit(1)), "_all")
-        else:
-            parents = pairs.select(F.col("a_node").alias("a_run"), F.col("b_node").alias("b_run"))
-            joined = a.withColumn("a_run", F.floor(F.col("a_node") / RUN)).join(parents, "a_run")
-            joined = joined.join(b.withColumn("b_run", F.floor(F.col("b_node") / RUN)), "b_run")
+        parents = pairs.select(F.col("a_node").alias("a_run"), F.col("b_node").alias("b_run"))
+        joined = a.withColumn("a_run", F.floor(F.col("a_node") / RUN)).join(parents, "a_run")
+        joined = joined.join(b.withColumn("b_run", F.floor(F.col("b_node") / RUN)), "b_run")
         pairs = joined.where((F.col("a_node") <= F.col("b_node")) & (gap("a", "b") <= distance * distance * (1 + 1e-6)))
     return pairs.select(F.col("a_block").alias("a"), F.col("b_block").alias("b"))
 
