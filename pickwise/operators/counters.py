@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickwise.functions import MAX_CHAMPION_ID, MIN_CHAMPION_ID, patch_of
+from pickwise.functions import MAX_CHAMPION_ID, MIN_CHAMPION_ID, patch_of, utc_day
 
 STAT_COLUMNS = ["adversary_id", "champion_id", "win_pct", "wins", "games"]
 
@@ -115,6 +115,45 @@ def top_counters(stats: DataFrame, k: int = 5, min_games: int = 30) -> DataFrame
     return ranked.select("adversary_id", "rank", "champion_id", "win_pct", "wins", "games")
 
 
+def counter_backtest(games: DataFrame, k: int = 5, min_games: int = 30) -> DataFrame:
+    """For each month, the best counters by the games of all earlier months, and how they did in it.
+
+    A month is that of the game's creation in UTC. Games are counted by month and pair once; all else works on those counts.
+    """
+    month = F.trunc(utc_day(F.col("game_creation")), "month")
+    pair = ["adversary_id", "champion_id"]
+    beaten = winner_pairs(games.withColumn("month", month), "month").groupBy("month", *pair).agg(F.count(F.lit(1)).alias("beaten"))
+    monthly = fold_both_ways(beaten, "month")
+    by_month = Window.partitionBy(*pair).orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    # A pair's totals hold from the next month to that of its next game, or to the last of all.
+    totals = monthly.select(
+        *pair,
+        F.add_months("month", 1).alias("first"),
+        F.lead("month").over(by_month).alias("next"),
+        F.sum("games").over(so_far).alias("past_games"),
+        (F.lit(100.0) * F.sum("wins").over(so_far) / F.sum("games").over(so_far)).alias("past_win_pct"),
+    ).where(F.col("past_games") >= min_games)
+    totals = totals.withColumn("last", F.coalesce("next", monthly.agg(F.max("month")).scalar()))
+    months = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", F.make_ym_interval(F.lit(0), F.lit(1))))
+    past = totals.select(F.explode(months).alias("month"), *pair, "past_games", "past_win_pct")
+    past = past.join(monthly.select("month").distinct(), "month", "left_semi")
+    order = Window.partitionBy("month", "adversary_id").orderBy(F.desc("past_win_pct"), F.desc("past_games"), "champion_id")
+    best = past.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    later = monthly.select("month", *pair, F.col("games").alias("later_games"), F.col("wins").alias("later_wins"))
+    return best.join(later, ["month", *pair], "left").select(
+        "month",
+        "adversary_id",
+        "rank",
+        "champion_id",
+        "past_games",
+        "past_win_pct",
+        F.coalesce("later_games", F.lit(0)).cast("bigint").alias("later_games"),
+        F.coalesce("later_wins", F.lit(0)).cast("bigint").alias("later_wins"),
+        (F.lit(100.0) * F.col("later_wins") / F.col("later_games")).alias("later_win_pct"),
+    )
+
+
 def bounded_top_counters(top: DataFrame) -> DataFrame:
     """Top counters of enemies a request can name (ids 1-999): at most 999 x k rows."""
     return top.where(F.col("adversary_id").between(MIN_CHAMPION_ID, MAX_CHAMPION_ID))

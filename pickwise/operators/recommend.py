@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pickwise.functions import TEAM_SIZE, champion_id_from_text, two_decimals
 from pickwise.operators.counters import bounded_top_counters
+from pickwise.sources.catalog import release_entries
 
 PLACEHOLDER_LABEL = "sem ocorrência"  # label the results page shows when an enemy has no counter
 PLACEHOLDER_IMAGE = "#"
@@ -231,6 +232,41 @@ def request_reject_summary(validated: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def reports_to_refresh(answers: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Champions that a request's report shows under another name or image than the newest release.
+
+    A report uses the highest version that had been fetched when its request was submitted
+    (``requests``: ``request_file``, ``submitted_at``). What a release doesn't list has no name and image in it.
+    """
+    # A handful of releases a year: their numbers and times are brought to the driver.
+    releases = catalog.select("version", F.unix_micros("fetched_at").alias("at")).collect()
+    releases.sort(key=lambda r: [int(x) for x in r["version"].split(".")], reverse=True)
+    submitted = F.unix_micros("submitted_at")
+    none_yet = F.lit("")
+    version = F.coalesce(*(F.when(submitted >= r["at"], F.lit(r["version"])) for r in releases), none_yet)
+    versions = F.array(none_yet, *(F.lit(r["version"]) for r in releases))
+
+    entries = release_entries(catalog)
+    newest = entries.where(F.col("version") == (releases[0]["version"] if releases else ""))
+    newest = newest.select(F.explode(F.array_distinct(versions)).alias("version"), "champion_id", F.col("entry").alias("new"))
+    both = entries.withColumnRenamed("entry", "old").join(newest, ["version", "champion_id"], "full")
+    same = F.col("old.name").eqNullSafe(F.col("new.name")) & F.col("old.image").eqNullSafe(F.col("new.image"))
+
+    shown = answers.where(F.col("reject_reason").isNull()).select(
+        "request_file", F.explode(F.array("adversary_id", "champion_id")).alias("champion_id")
+    )
+    dated = requests.select("request_file", version.alias("version"))
+    stale = shown.where("champion_id != 0").join(dated, "request_file").join(both.where(~same), ["version", "champion_id"])
+    return stale.select(
+        "request_file",
+        "champion_id",
+        F.col("old.name").alias("old_name"),
+        F.col("new.name").alias("new_name"),
+        F.col("old.image").alias("old_image"),
+        F.col("new.image").alias("new_image"),
+    ).distinct()
+
+
 def answer_coverage(answers: DataFrame, supported: DataFrame, roster: DataFrame) -> DataFrame:
     """Per enemy named in accepted requests: how often it was asked for and left unanswered.
 

@@ -4,6 +4,7 @@ Every function takes the session and the folder holding ``<table>.parquet`` file
 returns a DataFrame. Jobs that produce files (stored games, statistics text, answer
 documents, pending downloads) write them into a new folder of their own under the
 session's shared folder and return what they wrote, read back. Nothing is overwritten.
+Some take options by name, with the service's values as defaults.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise import sources as src
-from pickwise.operators import counters, discovery, estimates, games, recommend, teams
+from pickwise.operators import cores, counters, discovery, estimates, games, playable, recommend, teams
 from pickwise.plans.workspace import run_folder, shared_folder
 from pickwise.sources.stats import rejected_counter_stats
 
@@ -239,14 +240,26 @@ def champion_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     return counters.champion_win_rates(_games(spark, folder), _roster(spark, folder))
 
 
-def supported_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """Outside pair statistics backed by at least 30 games."""
-    return counters.supported_counters(_outside_stats(spark, folder))
+def supported_counters(
+    spark: SparkSession, folder: str, *, min_games: int = 30, adversary_ids: list[int] | None = None
+) -> DataFrame:
+    """Outside pair statistics backed by at least ``min_games`` games, for all enemies or the given ones."""
+    return counters.supported_counters(_outside_stats(spark, folder), min_games, adversary_ids)
 
 
-def top_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """Every enemy's five best counters by stored win percentage over at least 30 games."""
-    return counters.top_counters(_outside_stats(spark, folder))
+def top_counters(spark: SparkSession, folder: str, *, k: int = 5, min_games: int = 30) -> DataFrame:
+    """Every enemy's ``k`` best counters by stored win percentage over at least ``min_games`` games."""
+    return counters.top_counters(_outside_stats(spark, folder), k, min_games)
+
+
+def counter_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, whether the best counters by earlier games go on winning."""
+    return counters.counter_backtest(_games(spark, folder))
+
+
+def winning_cores(spark: SparkSession, folder: str, *, min_games: int = 30) -> DataFrame:
+    """How often groups of two to five champions win on one team, as whole line-ups rarely repeat."""
+    return cores.winning_cores(_games(spark, folder), min_games)
 
 
 def stats_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,9 +276,14 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _validated(spark, folder)
 
 
-def request_adversaries(spark: SparkSession, folder: str) -> DataFrame:
+def request_adversaries(spark: SparkSession, folder: str, *, pad_to: int | None = None) -> DataFrame:
     """The enemies of every accepted request, numbered in ascending id order."""
-    return recommend.request_adversaries(_validated(spark, folder))
+    return recommend.request_adversaries(_validated(spark, folder), pad_to)
+
+
+def playable_counter_team(spark: SparkSession, folder: str) -> DataFrame:
+    """One team per request that can be played: a different counter for each enemy, none of them an enemy."""
+    return playable.playable_counter_teams(_validated(spark, folder), _outside_stats(spark, folder))
 
 
 def request_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,12 +313,20 @@ def answer_requests_from_matches(spark: SparkSession, folder: str) -> DataFrame:
     return _answer_and_store(spark, "answer_requests_from_matches", _validated(spark, folder), stats)
 
 
-def answer_report(spark: SparkSession, folder: str) -> DataFrame:
+def answer_report(spark: SparkSession, folder: str, *, image_base: str = "") -> DataFrame:
     """Answers as the results page shows them: names, image links, two-decimal percentages."""
     answers = recommend.answer_requests(
         _validated(spark, folder), counters.top_counters(_outside_stats(spark, folder))
     )
-    return recommend.answer_report(answers, _roster(spark, folder))
+    return recommend.answer_report(answers, _roster(spark, folder), image_base)
+
+
+def reports_to_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored reports that show a champion under an old name or image."""
+    answers = recommend.answer_requests(
+        _validated(spark, folder), counters.top_counters(_outside_stats(spark, folder))
+    )
+    return recommend.reports_to_refresh(answers, _t(spark, folder, "pick_requests"), _t(spark, folder, "champion_catalog"))
 
 
 # Crawl -------------------------------------------------------------------------------
@@ -322,10 +348,10 @@ def candidate_game_ids(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.candidate_game_ids(_league_games(spark, folder), featured)
 
 
-def discover_pending_downloads(spark: SparkSession, folder: str) -> DataFrame:
+def discover_pending_downloads(spark: SparkSession, folder: str, *, api_root: str = "") -> DataFrame:
     """Everything the crawl still has to attempt, written as a list for the outside fetcher."""
     out = run_folder(spark, "discover_pending_downloads")
-    pending = discovery.pending_downloads(_wanted(spark, folder), _t(spark, folder, "fetch_log"))
+    pending = discovery.pending_downloads(_wanted(spark, folder), _t(spark, folder, "fetch_log"), api_root)
     pending.write.parquet(out)
     return spark.read.parquet(out)
 
@@ -345,6 +371,12 @@ def account_game_counts(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.account_game_counts(src.match_list_rows(_t(spark, folder, "match_list_entries")))
 
 
+def outdated_match_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloaded match lists that match files prove out of date, to be fetched again."""
+    lists = src.match_list_rows(_t(spark, folder, "match_list_entries"))
+    return discovery.outdated_match_lists(lists, src.read_match_accounts(spark, folder))
+
+
 def reachable_games(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl expansion from league accounts; reached games without a match file are listed."""
     shared_folder(spark)

@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
@@ -52,31 +53,27 @@ def _jfs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def complete_batches(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Finished batches under ``folder``: batch number to its first finished attempt folder.
+def finished_attempt(spark: SparkSession, folder: str, batch: int) -> str | None:
+    """The first finished attempt at a batch: a folder ``batch=K/attempt=A`` that holds ``_SUCCESS``.
 
-    A batch folder is ``folder/batch=K``; an attempt inside it, ``attempt=A``, is finished
-    when it holds ``_SUCCESS``. Replays of the same batch carry the same rows, so when
-    several attempts finished, the first by name stands for the batch.
+    Replays of a batch carry the same rows, so any finished attempt stands for it.
     """
-    fs, p = _jfs(spark, folder)
-    if not fs.exists(p):
-        return {}
-    done = {}
-    for batch in fs.listStatus(p):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch=")):
-            continue
-        attempts = sorted(
-            a.getPath().getName()
-            for a in fs.listStatus(batch.getPath())
-            if a.isDirectory() and a.getPath().getName().startswith("attempt=")
-        )
-        for attempt in attempts:
-            if fs.exists(batch.getPath().suffix(f"/{attempt}/_SUCCESS")):
-                done[int(name.split("=", 1)[1])] = f"{folder.rstrip('/')}/{name}/{attempt}"
-                break
-    return dict(sorted(done.items()))
+    for attempt in sorted(subfolders(spark, f"{folder}/batch={batch}", "attempt=")):
+        done = f"{folder}/batch={batch}/attempt={attempt}"
+        fs, mark = _jfs(spark, f"{done}/_SUCCESS")
+        if fs.exists(mark):
+            return done
+    return None
+
+
+def complete_batches(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A finished attempt of each finished batch under ``folder``, newest first.
+
+    Batches are looked into one by one as they are asked for, so the newest costs the same however many there are.
+    """
+    for batch in sorted(map(int, subfolders(spark, folder, "batch=")), reverse=True):
+        if attempt := finished_attempt(spark, folder, batch):
+            yield attempt
 
 
 def read_small_text(spark: SparkSession, folder: str) -> str:
@@ -214,13 +211,7 @@ class MatchStore:
 
     def _commit(self, version: int) -> str | None:
         """Folder of a finished commit record."""
-        folder = f"{self.root}/commits/batch={version}"
-        fs, _ = _jfs(self.spark, folder)
-        for attempt in sorted(subfolders(self.spark, folder, "attempt=")):
-            done = f"{folder}/attempt={attempt}"
-            if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{done}/_SUCCESS")):
-                return done
-        return None
+        return finished_attempt(self.spark, f"{self.root}/commits", version)
 
     def _newest(self) -> int:
         """The last version, -1 for none. Versions have no gaps, so a search in halves finds it."""

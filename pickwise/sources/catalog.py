@@ -35,16 +35,23 @@ def latest_champions(catalog: DataFrame) -> DataFrame:
     )
 
 
-def champion_changes(catalog: DataFrame) -> DataFrame:
-    """A row for each champion and release whose name or image differs from the release before.
+def release_entries(catalog: DataFrame) -> DataFrame:
+    """(version, champion_id, entry): name and image of every champion in every release.
 
-    Releases are ordered by version, and one that doesn't list a champion is passed over. Null
-    ids are ignored; of two entries with one id in a release, the one with the smaller map key counts.
+    Null ids are ignored; of two entries with one id in a release, the one with the smaller map key counts.
     """
     entries = catalog.select("version", F.explode("data").alias("key", "c")).where("c.id is not null")
-    listed = entries.groupBy("version", F.col("c.id").alias("champion_id")).agg(
-        F.min_by(F.struct(F.col("c.name").alias("name"), F.col("c.image.full").alias("image")), "key").alias("new")
+    return entries.groupBy("version", F.col("c.id").alias("champion_id")).agg(
+        F.min_by(F.struct(F.col("c.name").alias("name"), F.col("c.image.full").alias("image")), "key").alias("entry")
     )
+
+
+def champion_changes(catalog: DataFrame) -> DataFrame:
+    """A row for each champion and release whose name or image differs from the release before.
+
+    Releases are ordered by version, and one that doesn't list a champion is passed over.
+    """
+    listed = release_entries(catalog).withColumnRenamed("entry", "new")
     before = Window.partitionBy("champion_id").orderBy(version_order(F.col("version")))
     rows = listed.select("*", F.lag("version").over(before).alias("old_version"), F.lag("new").over(before).alias("old"))
     changed = ~(F.col("old.name").eqNullSafe(F.col("new.name")) & F.col("old.image").eqNullSafe(F.col("new.image")))

@@ -125,7 +125,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_match_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Game ids of the match table with each participant's account."""
+    """The match table with each participant's account."""
     account = T.ArrayType(T.StructType([T.StructField("accountId", T.LongType())]))
-    schema = T.StructType([SCHEMAS["match_docs"]["game_id"], T.StructField("participants", account)])
+    columns = ("game_id", "source_file", "fetched_at", "game_creation")
+    schema = T.StructType([*(SCHEMAS["match_docs"][c] for c in columns), T.StructField("participants", account)])
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/match_docs.parquet")

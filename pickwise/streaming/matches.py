@@ -61,5 +61,4 @@ def start_match_ingest(
 
 def latest_published(spark: SparkSession, publish_stats_to: str) -> str | None:
     """Folder of the newest finished statistics file published by ``start_match_ingest``."""
-    done = complete_batches(spark, publish_stats_to)
-    return done[max(done)] if done else None
+    return next(complete_batches(spark, publish_stats_to), None)

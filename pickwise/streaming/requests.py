@@ -63,7 +63,7 @@ def start_request_answers(
 
 def answered(spark: SparkSession, out: str) -> DataFrame:
     """All answer rows written so far by completed epochs."""
-    paths = list(complete_batches(spark, f"{out}/answers").values())
+    paths = list(complete_batches(spark, f"{out}/answers"))
     if not paths:
         return spark.createDataFrame(
             [],
