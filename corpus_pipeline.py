@@ -34,13 +34,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in training order, each as often as the mix takes it."""
-    return curriculum.in_training_order(curriculum.plan_mix(docs)).select(docs.columns)
+    """Documents in training order, each as often as the mix takes it, with the ``time`` of each."""
+    return curriculum.in_training_order(curriculum.plan_mix(docs)).select(*docs.columns, "time")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents with their token ids and their places in training sequences."""
-    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), PACKED_END)
+    """Pieces of documents with their token ids and their places in training sequences, which follow ``time``."""
+    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), PACKED_END, order="time")
 
 
 STAGES = [

@@ -9,11 +9,15 @@ steps so that each step has about as many tokens and as much attention work as t
 Packing happens where the documents are read: a task packs the rows of its own partition,
 pool by pool, so nothing is shuffled, memory doesn't grow with the input, and a task that is
 run again gives the same sequences. Only the last window of a partition can have padding.
+
+Documents with a training order are sorted by it first. Then a window is filled from a short
+stretch of that order only, and sequences and steps are numbered along it.
 """
 
 from __future__ import annotations
 
 import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,6 +34,10 @@ TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 16_384
 # Tokens packed together; bounds a task's memory.
 POOL_TOKENS = 2_000_000
+# Where an order is kept: tokens in a row that windows are filled from, and steps in a row of
+# one context size that windows are dealt to.
+STRETCH_TOKENS = 131_072
+STRETCH_STEPS = 4
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -57,18 +65,21 @@ class Piece:
         )
 
 
-def pack_pool(pieces: list[Piece], tiers: tuple[int, ...], last: bool) -> tuple[list[tuple[int, list[Piece]]], list[Piece]]:
+def pack_pool(
+    pieces: list[Piece], tiers: tuple[int, ...], last: bool, begun: list[Piece] | None = None
+) -> tuple[list[tuple[int, list[Piece]]], list[Piece]]:
     """Full windows as (context size, pieces), and the pieces left for the next pool.
 
     No piece may be longer than the longest tier. With ``last``, nothing is left: the final
-    window is as full as the remaining pieces make it.
+    window is as full as the remaining pieces make it. ``begun`` is what an earlier pool left,
+    if that window is to be filled before others are opened.
     """
     waiting = sorted(pieces)
     windows = []
-    while waiting:
-        opening = waiting.pop()
-        size = next(t for t in tiers if t >= opening.length)
-        window, gap = [opening], size - opening.length
+    while waiting or begun:
+        window, begun = begun or [waiting.pop()], None
+        size = next(t for t in tiers if t >= window[0].length)
+        gap = size - sum(p.length for p in window)
         while gap and waiting:
             at = bisect.bisect_right(waiting, gap, key=lambda p: p.length)
             if at:
@@ -84,20 +95,39 @@ def pack_pool(pieces: list[Piece], tiers: tuple[int, ...], last: bool) -> tuple[
     return windows, []
 
 
-def deal_steps(windows: list[tuple[int, list[Piece]]], step_tokens: int) -> list[int]:
-    """A step number for each window: windows of one size, as many and as costly in each of its steps."""
+def place_of(window: tuple[int, list[Piece]]) -> float:
+    """Where the mean token of a window stands in the order of documents."""
+    pieces = window[1]
+    return sum(p.number * p.length for p in pieces) / sum(p.length for p in pieces)
+
+
+def deal_steps(windows: list[tuple[int, list[Piece]]], step_tokens: int, in_a_row: int | None = None) -> list[int]:
+    """A step number for each window: windows of one size, as many and as costly in each of its steps.
+
+    With ``in_a_row``, the order of ``windows`` is kept: they are dealt to so many steps at a
+    time, and steps are numbered by the mean place of their windows.
+    """
     step, out = 0, [0] * len(windows)
     for size in sorted({size for size, _ in windows}):
-        own = [i for i, (s, _) in enumerate(windows) if s == size]
-        steps = -(-len(own) * size // step_tokens)
-        # Attention within documents costs the square of their lengths; dealing back and
-        # forth from the dearest window evens it out.
-        own.sort(key=lambda i: (-sum(p.length**2 for p in windows[i][1]), i))
-        for rank, i in enumerate(own):
-            lap, place = divmod(rank, steps)
-            out[i] = step + (place if lap % 2 == 0 else steps - 1 - place)
-        step += steps
-    return out
+        every = [i for i, (s, _) in enumerate(windows) if s == size]
+        together = max(1, in_a_row * step_tokens // size) if in_a_row else len(every)
+        for at in range(0, len(every), together):
+            own = every[at : at + together]
+            steps = -(-len(own) * size // step_tokens)
+            # Attention within documents costs the square of their lengths; dealing back and
+            # forth from the dearest window evens it out.
+            own.sort(key=lambda i: (-sum(p.length**2 for p in windows[i][1]), i))
+            for rank, i in enumerate(own):
+                lap, place = divmod(rank, steps)
+                out[i] = step + (place if lap % 2 == 0 else steps - 1 - place)
+            step += steps
+    if not in_a_row:
+        return out
+    places = defaultdict(list)
+    for i, own_step in enumerate(out):
+        places[own_step].append(i)
+    number = {s: n for n, s in enumerate(sorted(places, key=lambda s: (sum(places[s]) / len(places[s]), s)))}
+    return [number[s] for s in out]
 
 
 def pack_documents(
@@ -106,6 +136,7 @@ def pack_documents(
     end_id: int,
     tiers: tuple[int, ...] = TIERS,
     step_tokens: int = STEP_TOKENS,
+    order: str | None = None,
 ) -> DataFrame:
     """One row per piece of a document: which ids it has and where they lie in a sequence.
 
@@ -115,20 +146,35 @@ def pack_documents(
     says where in ``sequence_id`` they start. A sequence has ``context_size`` ids, but the last
     one of a partition may have fewer and is padded by the reader. ``step_id`` groups
     sequences of one size into training steps of ``step_tokens`` at most.
+
+    ``order`` names a column with each row's place in training. ``sequence_id`` and ``step_id``
+    then rise with it, over all partitions; this takes a sort of the documents.
     """
     longest = tiers[-1]
+    stretch = STRETCH_TOKENS if order else POOL_TOKENS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << 33
         sequence, step, number = base, base, 0
         pool: list[Piece] = []
-        tokens = 0
-
-        def emit(last: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal pool, tokens, sequence, step
-            windows, pool = pack_pool(pool, tiers, last)
+        begun: list[Piece] = []
+        windows: list[tuple[int, list[Piece]]] = []
+        tokens = filled = 0
+
+        def fill(last: bool) -> None:
+            nonlocal pool, begun, tokens, filled
+            full, left = pack_pool(pool, tiers, last, begun)
+            # In an order, what is left must not wait behind later pieces.
+            pool, begun = ([], left) if order else (left, [])
             tokens = sum(p.length for p in pool)
-            steps = deal_steps(windows, step_tokens)
+            filled += sum(size for size, _ in full)
+            windows.extend(full)
+
+        def emit() -> Iterator[pa.RecordBatch]:
+            nonlocal filled, sequence, step
+            if order:
+                windows.sort(key=place_of)
+            steps = deal_steps(windows, step_tokens, STRETCH_STEPS if order else None)
             for at in range(0, len(windows), 500):
                 rows = []
                 for (size, window), own_step in zip(windows[at : at + 500], steps[at : at + 500], strict=True):
@@ -143,6 +189,8 @@ def pack_documents(
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _TYPES, strict=True)]
                 yield pa.record_batch(columns, _NAMES)
             step += max(steps, default=-1) + 1
+            windows.clear()
+            filled = 0
 
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
@@ -154,10 +202,15 @@ def pack_documents(
                         pool.append(Piece(len(part), number, doc_ids[first + i], start, len(own), part))
                         number += 1
                         tokens += len(part)
-                    if tokens >= POOL_TOKENS:
-                        yield from emit(last=False)
-        yield from emit(last=True)
-
+                    if tokens >= stretch:
+                        fill(last=False)
+                        if filled + stretch > POOL_TOKENS:
+                            yield from emit()
+        fill(last=True)
+        yield from emit()
+
+    if order:
+        docs = docs.orderBy(order, "doc_id")
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 
 

@@ -52,6 +52,25 @@ def test_every_id_lies_in_one_place_and_little_is_padded(spark):
     assert all(sum(size for _, size in own) <= STEP_TOKENS and len({s for _, s in own}) == 1 for own in steps.values())
 
 
+def test_sequences_follow_a_given_order(spark):
+    rng = random.Random(4)
+    rows = [(i, "word " * rng.randint(1, 400), i / 3000) for i in range(3000)]
+    docs = spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id bigint, text string, time double").repartition(5)
+    pieces = pack_documents(docs, tokenizer_path(FILE), 1, order="time").collect()
+    assert sum(p.length for p in pieces) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+    assert len({p.doc_id for p in pieces}) == len(rows)
+
+    sequences, steps = defaultdict(list), defaultdict(dict)
+    for p in pieces:
+        sequences[p.sequence_id].append(p)
+        steps[p.step_id][p.sequence_id] = p.context_size
+    places = [sum(p.doc_id * p.length for p in own) / sum(p.length for p in own) for _, own in sorted(sequences.items())]
+    assert all(a <= b + 1e-6 for a, b in zip(places, places[1:], strict=False))
+    # A stretch holds about 650 of these documents, and a window begun in one may end in the next.
+    assert all(max(p.doc_id for p in own) - min(p.doc_id for p in own) < 1400 for own in sequences.values())
+    assert all(sum(own.values()) <= STEP_TOKENS and len(set(own.values())) == 1 for own in steps.values())
+
+
 def test_histogram_answers_every_limit(spark):
     rows = corpus()
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")

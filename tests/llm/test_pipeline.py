@@ -17,7 +17,8 @@ def stages(spark, tmp_path_factory):
 
 
 def test_stages_keep_the_columns_of_documents(stages):
-    assert all(t.columns == stages[0].columns for t in stages[:-1])
+    assert all(t.columns == stages[0].columns for t in stages[:-2])
+    assert stages[-2].columns == [*stages[0].columns, "time"]
 
 
 def test_most_documents_stay_and_all_that_stay_are_packed(stages):
@@ -28,3 +29,21 @@ def test_most_documents_stay_and_all_that_stay_are_packed(stages):
 
 def test_whole_run(spark):
     assert corpus_pipeline.run(spark, table_folder("sf0.001")).where("length > 0").count()
+
+
+def test_sources_are_packed_when_the_mix_wants_them(spark, tmp_path):
+    # By code point, the first source comes early, the second evenly and the third late.
+    words = {"a": 30, "b": 120, "c": 480}
+    rows = [(i, "word " * words["abc"[i % 3]], "abc"[i % 3]) for i in range(1800)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mix")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/mix"), "").collect()
+    for number in ("sequence_id", "step_id"):
+        rank = {s: i for i, s in enumerate(sorted({p[number] for p in packed}))}
+        total, weighted = dict.fromkeys("abc", 0), dict.fromkeys("abc", 0.0)
+        for p in packed:
+            source = "abc"[p.doc_id % 3]
+            total[source] += p.length
+            weighted[source] += p.length * rank[p[number]] / len(rank)
+        early, even, late = (weighted[s] / total[s] for s in "abc")
+        assert early + 0.03 < even < late - 0.03
