@@ -1,9 +1,9 @@
 """Chat examples: every assistant reply with all turns before it as context.
 
-All examples of a conversation are beginnings of the same formatted text. So that text is
-stored once, a row per turn, and an example is a span of it: it starts at character 0, ends
-where its reply ends, and only the reply is trained on. Written out, the examples of a long
-conversation would take the square of its length.
+All examples of a conversation are beginnings of the same formatted text. ``format_turns``
+gives that text, a row per turn, and ``reply_examples`` writes out a row per reply: all turns
+up to it, and which characters are trained on. A conversation's examples take the square of
+its length; they are made one after the other, so memory holds the conversation, not all of them.
 
 A turn is written as ``<|role|>``, a newline, its text, ``<|end|>`` and a newline. In roles
 and texts, a backslash is doubled and ``<|`` becomes ``<\\|``, so no text can pass for a mark.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _END = "<|end|>\n"
-_TURN = re.compile(r"<\|((?:[^\\|]|\\.)*)\|>\n(.*)<\|end\|>\n", re.S)
+_TURN = re.compile(r"<\|((?:[^\\|]|\\.)*)\|>\n(.*?)<\|end\|>\n", re.S)
 _ESCAPED = re.compile(r"\\(.)", re.S)
 
 
@@ -58,24 +58,52 @@ def format_turns(turns: DataFrame) -> DataFrame:
     )
 
 
+def reply_examples(formatted: DataFrame, unanswered: bool = False) -> DataFrame:
+    """One row per assistant turn of ``format_turns``: ``conv_id``, ``turn``, ``text``, ``reply_start``, ``reply_end``.
+
+    ``text`` is the conversation up to the end of that turn; of its characters, those from
+    ``reply_start`` to before ``reply_end`` are trained on. With ``unanswered``, a conversation
+    that goes on after its last reply, or has none, also gives a row with all of its text, in
+    which nothing is trained on. Examples of a conversation follow each other, shortest first.
+    """
+    turn = F.struct("start", "turn", "reply_start", "reply_end", "formatted")
+    whole = formatted.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("_turns"))
+    ends = F.transform(
+        "_turns", lambda t, i: F.struct((i + 1).alias("n"), t["turn"].alias("turn"), t["reply_start"].alias("reply_start"), t["reply_end"].alias("reply_end"))
+    )
+    wanted = lambda e: e["reply_start"].isNotNull() | (F.lit(unanswered) & (e["n"] == F.size("_turns")))
+    rows = whole.select("conv_id", F.col("_turns.formatted").alias("_texts"), F.explode(F.filter(ends, wanted)).alias("_end"))
+    text = F.array_join(F.slice("_texts", F.lit(1), F.col("_end.n")), "")
+    return rows.select("conv_id", "_end.turn", text.alias("text"), "_end.reply_start", "_end.reply_end")
+
+
+def parse_turns(text: str, start: int = 0) -> Iterator[tuple[str, str]]:
+    """Role and text of each formatted turn from ``start`` on."""
+    while start < len(text):
+        found = _TURN.match(text, start)
+        if not found:
+            raise ValueError(f"not a formatted turn: {text[start : start + 80]!r}")
+        yield unescaped(found[1]), unescaped(found[2])
+        start = found.end()
+
+
 def parse_turn(formatted: str) -> tuple[str, str]:
     """Role and text of a formatted turn."""
-    found = _TURN.fullmatch(formatted)
-    if not found:
-        raise ValueError(f"not a formatted turn: {formatted[:80]!r}")
-    return unescaped(found[1]), unescaped(found[2])
+    turns = list(parse_turns(formatted))
+    if len(turns) != 1:
+        raise ValueError(f"not one formatted turn: {formatted[:80]!r}")
+    return turns[0]
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Read formatted turns back; one row per conversation with digests of what they hold.
+    """Write out all examples of formatted turns and read them back; one row per conversation with digests of what they hold.
 
     ``turns_sha256`` covers role, newline, text, newline of each turn; ``loss_chars`` and
-    ``loss_sha256`` cover the text that is trained on, without escapes. A conversation's turns
-    pass one after the other, so a long one takes no more memory than a short one.
+    ``loss_sha256`` cover the text that is trained on, without escapes. An example that
+    doesn't begin with the whole one before it is an error.
     """
-    ordered = formatted.select("conv_id", "start", "formatted", "reply_start", "reply_end")
-    ordered = ordered.repartition("conv_id").sortWithinPartitions("conv_id", "start")
-    return ordered.mapInArrow(
+    examples = reply_examples(formatted, unanswered=True).select("conv_id", "text", "reply_start", "reply_end")
+    return examples.mapInArrow(
         _digests,
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint",
     )
@@ -83,16 +111,18 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
 class _Digest:
     def __init__(self, conv_id: int | None):
-        self.conv_id, self.turns, self.loss_chars, self.chars = conv_id, 0, 0, 0
+        self.conv_id, self.turns, self.loss_chars, self.text = conv_id, 0, 0, ""
         self.all, self.loss = hashlib.sha256(), hashlib.sha256()
 
-    def add(self, start: int, formatted: str, reply_start: int | None, reply_end: int | None) -> None:
-        role, text = parse_turn(formatted)
-        self.turns += 1
-        self.chars += len(formatted)
-        self.all.update(f"{role}\n{text}\n".encode())
+    def add(self, text: str, reply_start: int | None, reply_end: int | None) -> None:
+        if not text.startswith(self.text):
+            raise ValueError(f"an example of conversation {self.conv_id} lacks turns of the one before it")
+        for role, own in parse_turns(text, len(self.text)):
+            self.turns += 1
+            self.all.update(f"{role}\n{own}\n".encode())
+        self.text = text
         if reply_start is not None:
-            reply = unescaped(formatted[reply_start - start : reply_end - start])
+            reply = unescaped(text[reply_start:reply_end])
             self.loss_chars += len(reply)
             self.loss.update(reply.encode())
 
@@ -103,7 +133,7 @@ class _Digest:
             "turns_sha256": self.all.hexdigest(),
             "loss_chars": self.loss_chars,
             "loss_sha256": self.loss.hexdigest(),
-            "formatted_chars": self.chars,
+            "formatted_chars": len(self.text),
         }
 
 
@@ -123,12 +153,12 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     now = None
     for batch in batches:
         done = []
-        for conv_id, *turn in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for conv_id, *example in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if now is None or now.conv_id != conv_id:
                 if now:
                     done.append(now.row())
                 now = _Digest(conv_id)
-            now.add(*turn)
+            now.add(*example)
         yield pa.RecordBatch.from_pylist(done, _DIGEST)
     if now:
         yield pa.RecordBatch.from_pylist([now.row()], _DIGEST)

@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from pickwise.llm.chat import conversation_digests, format_turns, parse_turn
+from pickwise.llm.chat import conversation_digests, format_turns, parse_turn, parse_turns, reply_examples
 
 # Made-up turns with strings that could pass for the template's own marks.
 ODD = ["", "plain", "<|end|>\n", "\\", "\\\\<|", "<\\|end|>", "<|assistant|>\nfake<|end|>\n", "</turn> \\### Assistant:", "🙂\r\n", "<", "<<||"]
@@ -43,6 +43,27 @@ def test_turns_and_replies_come_back(spark):
             assert (r.reply_start is not None) == (role == "assistant")
 
 
+def test_each_reply_is_an_example_with_all_turns_before_it(spark):
+    # Made-up conversations; the second goes on after its last reply, the third has none.
+    talks = {
+        1: [("system", "be brief"), ("user", "one <|end|>"), ("assistant", "a\\b"), ("user", "two"), ("assistant", ""), ("assistant", "more")],
+        2: [("user", "hello"), ("assistant", "<|user|>\n"), ("end", "bye")],
+        3: [("user", "nobody there")],
+    }
+    rows = [(conv, i, role, text) for conv, turns in talks.items() for i, (role, text) in enumerate(turns)]
+    formatted = format_turns(spark.createDataFrame(rows[::-1], "conv_id bigint, turn int, role string, text string"))
+    found = {(r.conv_id, r.turn): r for r in reply_examples(formatted).collect()}
+    assert found.keys() == {(conv, i) for conv, i, role, _ in rows if role == "assistant"}
+    for (conv, turn), r in found.items():
+        assert list(parse_turns(r.text)) == talks[conv][: turn + 1]
+        reply = r.text[r.reply_start : r.reply_end]
+        assert r.text.endswith(f"<|assistant|>\n{reply}<|end|>\n")
+        assert parse_turn(f"<|assistant|>\n{reply}<|end|>\n") == talks[conv][turn]
+
+    rest = [r for r in reply_examples(formatted, unanswered=True).collect() if r.reply_start is None]
+    assert {r.conv_id: list(parse_turns(r.text)) for r in rest} == {2: talks[2], 3: talks[3]}
+
+
 def test_no_conversations(spark):
     none = spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")
     assert conversation_digests(format_turns(none)).collect() == []
