@@ -99,13 +99,14 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: in
     very long text is no larger there than ``BUCKETS`` counts.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    # The draw is by text, so a language's rate depends on its distinct texts, not on their copies.
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return Model([], np.zeros((BUCKETS + 1, 0), np.float32), np.zeros(0), 1.0, 0.0)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     chosen = F.lit(False)
     for lang, n in sizes.items():
-        chosen = chosen | ((F.col("lang") == lang) & (draw < int(min(1.0, per_language / n) * (1 << 30))))
+        chosen = chosen | ((F.col("lang") == lang) & (draw < int(min(1.0, per_language / max(n, 1)) * (1 << 30))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -42,6 +42,15 @@ def test_copies_take_no_room_in_the_sample(spark, monkeypatch):
     assert seen == [51]
 
 
+def test_copies_leave_the_other_texts_of_their_language_in_the_sample(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda langs, *_: seen.append({x: langs.count(x) for x in set(langs)}))
+    rows = [("one text many times over", "aa")] * 20_000 + [(f"text number {i}", "aa") for i in range(400)]
+    rows += [(f"other text {i}", "bb") for i in range(6000)]
+    language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert seen[0]["aa"] == 401 and 450 < seen[0]["bb"] < 750
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([("text", None)], "text string, lang string")
     model = language.train(none)
