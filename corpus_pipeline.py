@@ -17,10 +17,10 @@ from pickwise.plans.workspace import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones among them teach."""
+    """Documents in a language that the labelled ones among them teach; those without a label get the language found."""
     model = language.train(docs)
     judged = docs.withColumn("_judged", language.language_of(F.col("text"), model))
-    return judged.where("_judged.accepted").drop("_judged")
+    return judged.where("_judged.accepted").withColumn("lang", F.coalesce("lang", "_judged.lang_pred")).drop("_judged")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

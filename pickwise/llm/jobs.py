@@ -43,7 +43,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document's text, and whether it passes the quality rules."""
-    rows = quality.apply_rules(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    rows = quality.apply_rules(corpus_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     return rows.select("doc_id", *quality.COUNTS, "base_failed", "kept", "failed")
 
 

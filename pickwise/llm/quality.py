@@ -18,14 +18,19 @@ STOP_WORDS = (
     "un une vous "
     "al como con del el ella en era esta las lo los más no para pero por su sus una y"
 ).split()
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 class Rule(NamedTuple):
-    """A text passes when its measure is from ``least`` to ``most``; None is no bound."""
+    """A text passes when its measure is from ``least`` to ``most``; None is no bound.
+
+    With ``languages``, texts known to be in another language pass in any case.
+    """
 
     measure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] | None = None
 
 
 # The first two hold for every text; the others are ratios of its own words or lines.
@@ -33,15 +38,16 @@ BASE_RULES = (Rule("n_words", least=50), Rule("repeat_ratio", most=0.5))
 RULES = (
     Rule("mean_word_length", least=2, most=15),
     Rule("symbol_ratio", most=0.1),
-    Rule("stop_word_ratio", least=0.05),
+    Rule("stop_word_ratio", least=0.05, languages=STOP_WORD_LANGUAGES),
     Rule("dup_line_ratio", most=0.5),
 )
 
 
-def _passes(rule: Rule) -> Column:
+def _passes(rule: Rule, lang: Column) -> Column:
     value = F.col(rule.measure)
     least = F.lit(True) if rule.least is None else value >= rule.least
-    return least & (F.lit(True) if rule.most is None else value <= rule.most)
+    inside = least & (F.lit(True) if rule.most is None else value <= rule.most)
+    return inside if rule.languages is None else inside | F.coalesce(~lang.isin(*rule.languages), F.lit(False))
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -105,13 +111,17 @@ MEASURES = (*COUNTS, "repeat_ratio", "mean_word_length", "symbol_ratio", "stop_w
 
 
 def apply_rules(docs: DataFrame, base_rules: tuple[Rule, ...] = BASE_RULES, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with their measures, ``base_failed``, ``kept`` and ``failed``, the measures out of bounds."""
+    """``docs`` with their measures, ``base_failed``, ``kept`` and ``failed``, the measures out of bounds.
+
+    A text's language is read from ``lang``; without that column, or where it is null, every rule holds.
+    """
     every = (*base_rules, *rules)
-    failed = F.array_compact(F.array(*(F.when(~_passes(r), F.lit(r.measure)) for r in every)))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    failed = F.array_compact(F.array(*(F.when(~_passes(r, lang), F.lit(r.measure)) for r in every)))
     measured = measure_texts(docs.drop("base_failed", "kept", "failed"))
     base_failed = F.lit(False)
     for rule in base_rules:
-        base_failed = base_failed | ~_passes(rule)
+        base_failed = base_failed | ~_passes(rule, lang)
     # Always true, but no plain function of the row: else Spark would move a filter on ``kept`` below
     # the measures and repeat them in it, many times over.
     measured_once = F.monotonically_increasing_id() >= 0

@@ -39,5 +39,11 @@ def test_running_text_is_kept_and_junk_is_not(spark):
     assert {r.doc_id: r.kept for r in apply_rules(docs).collect()} == {1: True, 2: False, 3: False, 4: False}
 
 
+def test_stop_words_are_asked_only_of_languages_that_the_list_covers(spark):
+    text = " ".join(f"sana{i}" for i in range(80))
+    docs = spark.createDataFrame([(x, text) for x in ("fi", "en", None)], "lang string, text string")
+    assert {r.lang: r.failed for r in apply_rules(docs).collect()} == {"fi": [], "en": ["stop_word_ratio"], None: ["stop_word_ratio"]}
+
+
 def test_no_documents(spark):
     assert apply_rules(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
