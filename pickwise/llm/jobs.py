@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import curriculum, language, lengths, near_duplicates, packing, quality, records, vectors
+from pickwise.llm import (
+    curriculum,
+    decontamination,
+    language,
+    lengths,
+    near_duplicates,
+    packing,
+    quality,
+    records,
+    search,
+    vectors,
+)
 from pickwise.llm.encoding import tokenizer_path
 from pickwise.plans.workspace import run_folder
 
@@ -74,3 +85,23 @@ def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents").select("doc_id", "source", "text")
     mix = curriculum.plan_mix(docs).select("doc_id", "size", "source_size", "target", "taken", "times")
     return mix.orderBy(F.asc_nulls_last(F.get("times", F.lit(0))))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, items = (corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search.search_documents(spark, docs, items)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is also in benchmark items, with a checksum of the items' ids."""
+    docs, items = (corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    found = decontamination.benchmark_passages(docs, items)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
