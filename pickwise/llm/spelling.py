@@ -3,23 +3,24 @@
 Two words are near if one inserted, deleted or replaced letter turns one into the other. All
 words form a trie, kept as a table of edges. Each word walks down it, as a row (word, place,
 node, edits), and all rows take one level at a time by a join with the edges of that level. A row
-without an edit may take any edge that differs from the word by at most one letter; a row that
-has spent its edit takes only edges that match. Rows that reach the end of a word with one edit
-are neighbours.
-
-Near the root, every word could turn into every branch. But an edit lies either in the second half of a word,
-or in the second half of the word read backwards. So there is a trie for each direction, and a word starts at the node
-of its own first half. An edge also names the letters that follow it, so rows
-that would end at the next level aren't made. Levels are one letter deep at first and grow with
-depth, so that even a word of thousands of letters takes few.
+without an edit stands at the word's own node, and goes over to any child that it reaches with one edit;
+a row that has spent its edit takes only the edge that matches. Rows that reach the end of a word
+with one edit are neighbours. Rows replace or leave out a letter of theirs; an inserted letter is one that the
+neighbour leaves out.
+
+Near the root, every word could turn into every branch. But an edit lies either in the second
+half of a word, or in the second half of the word read backwards. So there is a trie for each
+direction, and a word starts at the node of its own first half. An edge also has the two letters
+that follow it as part of its key, so rows that would end at the next level aren't made. Levels are
+one letter deep at first and grow with depth, so that even a word of thousands of letters takes
+few.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.plans.workspace import run_folder
@@ -34,8 +35,12 @@ def letter_runs(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
 
     Null texts have none; repeated rows count each.
     """
-    found = F.regexp_extract_all("text", F.lit(f"[A-Za-zÀ-ÿ]{{{shortest},}}"), F.lit(0))
-    return docs.select("doc_id", F.explode(found).alias("run")).withColumn("run", F.translate("run", UPPER, LOWER))
+    letters = "[A-Za-zÀ-ÿ]"
+    # Short runs are passed over at their first letter.
+    found = F.regexp_extract_all("text", F.lit(f"(?<!{letters}){letters}{{{shortest},}}"), F.lit(0))
+    run = F.col("run")
+    lower = F.when(F.lower(run) == run, run).otherwise(F.translate(run, UPPER, LOWER))
+    return docs.select("doc_id", F.explode(found).alias("run")).withColumn("run", lower)
 
 
 def count_words(runs: DataFrame, shortest: int = SHORTEST, least: int = 2) -> DataFrame:
@@ -67,51 +72,35 @@ def near_words(words: DataFrame) -> DataFrame:
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     depths = _depths(texts.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0])
-
-    levels = F.array(*[F.struct(F.lit(k).alias("level"), F.lit(depths[k]).alias("top"), F.lit(depths[k + 1]).alias("end")) for k in range(len(depths) - 1)])
-    steps = texts.select("backward", "text", F.explode(F.filter(levels, lambda x: x["top"] < F.col("size"))).alias("s"))
-    # The two letters after a child tell nearly all rows that can't go on. Where a word ends, there are none.
+    levels = [F.struct(F.lit(k).alias("level"), F.lit(a).alias("top"), F.lit(b).alias("end")) for k, (a, b) in enumerate(pairwise(depths))]
+    steps = texts.select("backward", "text", F.explode(F.filter(F.array(*levels), lambda x: x["top"] < F.col("size"))).alias("s"))
+    # Where a word ends, no letters follow.
     edges = steps.selectExpr(
         "s.level", "backward", "left(text, s.top) node", "left(text, s.end) child", "substring(text, s.end + 1, 2) next"
-    ).distinct()
-    edges = edges.groupBy("level", "backward", "node", "child").agg(F.collect_list("next").alias("next"))
-    edges.write.partitionBy("level").parquet(f"{folder}/edges")
-
-    half = F.floor(F.col("size") / 2).cast("int")
-    start = reduce(lambda later, k: F.when(half < depths[k + 1], k).otherwise(later), range(len(depths) - 2, -1, -1), F.lit(0))
-    texts.select("*", half.alias("half"), start.alias("level")).write.partitionBy("level").parquet(f"{folder}/begun")
-    return _walk(spark, folder, depths)
-
-
-def _walk(spark: SparkSession, folder: str, depths: list[int]) -> DataFrame:
-    """Takes all words down the stored trie, one level after the other."""
-    word = "backward boolean, text string, size int, half int"
-    edges = spark.read.schema("backward boolean, node string, child string, next array<string>, level int").parquet(f"{folder}/edges")
-    begun = spark.read.schema(f"{word}, level int").parquet(f"{folder}/begun")
-    schema = f"{word}, place int, node string, edits int"
-    rows = spark.createDataFrame([], schema)
-    kept = ["backward", "text", "size", "half", "place", "child", "edits", "next"]
+    )
+    edges.distinct().write.partitionBy("level").parquet(f"{folder}/edges")
+    edges = spark.read.schema("backward boolean, node string, child string, next string, level int").parquet(f"{folder}/edges")
+
+    schema = "backward boolean, text string, place int, node string, edits int"
+    spent = spark.createDataFrame([], schema)
     for level, (top, end) in enumerate(pairwise(depths)):
         here = edges.where(F.col("level") == level).drop("level")
-        new = begun.where(F.col("level") == level).selectExpr(
-            "backward", "text", "size", "half", f"{top} place", f"left(text, {top}) node", "0 edits"
-        )
-        free = rows.where("edits = 0").union(new).drop("edits").join(here, ["backward", "node"])
-        free = free.selectExpr("*", f"substring(child, {top + 1}) label", "explode(array(0, 1, -1)) more")
-        free = free.withColumn("after", F.expr("place + char_length(label) + more")).where("after <= size")
-        free = free.withColumn("edits", F.levenshtein(F.expr("substring(text, place + 1, after - place)"), "label", 1))
-        free = free.where("edits = 0 or (edits = 1 and after >= half)").drop("place").withColumnRenamed("after", "place")
-        # With the edit spent, there is one child that a row can go to.
-        spent = rows.where("edits = 1").withColumn("child", F.expr(f"concat(node, substring(text, place + 1, {end - top}))"))
-        spent = spent.drop("node").join(here.drop("node"), ["backward", "child"])
-        spent = spent.withColumn("place", F.least(F.col("place") + (end - top), "size"))
-        moved = free.select(kept).union(spent.select(kept))
-        moved = moved.where("edits = 0 or array_contains(next, substring(text, place + 1, 2))").drop("next")
-        moved.distinct().withColumnRenamed("child", "node").write.parquet(f"{folder}/rows/level={level}")
-        rows = spark.read.schema(schema).parquet(f"{folder}/rows/level={level}")
-    found = spark.read.schema(f"{schema}, level int").parquet(f"{folder}/rows").where("edits = 1 and place = size")
+        own = texts.where((F.col("size") > top) & (F.floor(F.col("size") / 2) < end))
+        own = own.selectExpr("*", f"left(text, {top}) node", "explode(array(0, 1)) left_out")
+        own = own.withColumn("next", F.expr(f"substring(text, {end + 1} + left_out, 2)")).join(here, ["backward", "node", "next"])
+        own = own.withColumn("place", F.char_length("child") + F.col("left_out")).where("place <= size and substring(text, place + 1, 2) = next")
+        own = own.withColumn("edits", F.expr(f"levenshtein(substring(text, {top + 1}, place - {top}), substring(child, {top + 1}), 1)"))
+        spent = spent.withColumn("child", F.expr(f"concat(node, substring(text, place + 1, {end - top}))")).drop("node")
+        spent = spent.withColumn("place", F.least(F.col("place") + (end - top), F.char_length("text")))
+        spent = spent.withColumn("next", F.expr("substring(text, place + 1, 2)")).join(here, ["backward", "child", "next"])
+        columns = ["backward", "text", "place", F.col("child").alias("node"), "edits"]
+        moved = own.where("edits = 1").select(columns).union(spent.select(columns))
+        moved.write.parquet(f"{folder}/rows/level={level}")
+        spent = spark.read.schema(schema).parquet(f"{folder}/rows/level={level}")
+    found = spark.read.schema(f"{schema}, level int").parquet(f"{folder}/rows").where("place = char_length(text)")
     word, near = (F.when(F.col("backward"), F.reverse(c)).otherwise(F.col(c)) for c in ("text", "node"))
-    return found.select(word.alias("word"), near.alias("near")).distinct()
+    pair = F.array(F.struct(word.alias("word"), near.alias("near")), F.struct(near.alias("word"), word.alias("near")))
+    return found.select(F.inline(pair)).distinct()
 
 
 def spelling_forms(words: DataFrame, ratio: int = 10) -> DataFrame:
