@@ -9,8 +9,12 @@ pairs under the threshold are found, and a pair with similarity 0.8 is over it a
 four times in ten thousand. Pairs found are confirmed on the full sets.
 
 Groups of copies are never expanded into pairs. Equal sets are one class. Of the classes that
-meet under a key, each is compared with one only. Where that leaves a key's
-classes unconnected, the ones not yet connected are compared with each other.
+meet under a key, each is compared with one only. That can leave a key's classes unconnected, mostly
+documents that are nearly, but not quite, like a large group. Comparing them with all of the group
+would take pairs without end, so the sets are looked at first. Whatever shingles are called
+common, two sets share at most as many as the smaller number of common ones they have, plus those that aren't
+common. So only pairs that share an uncommon shingle, or that have enough common ones,
+can be links, and only these are compared. Common are those that a tenth of a group's classes have.
 """
 
 from __future__ import annotations
@@ -19,11 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.llm.encoding import mixed, steps, text_bytes
 from pickwise.llm.graph import connected_components
+from pickwise.llm.words import NOT_SPACE, run_hashes, word_hashes
 from pickwise.plans.workspace import run_folder
 
 CHUNKS, PLACES = 21, 6
@@ -31,37 +36,17 @@ CHUNKS, PLACES = 21, 6
 MOST_ERRORS = 2 * CHUNKS - 1
 # How many classes of a large group the others are compared with at first.
 ROOTS = 8
+# One in so many classes of a group has to have a shingle for it to be called common there.
+COMMON = 10
 
 _HASHES = CHUNKS * PLACES
 _rng = np.random.default_rng(20)
 _XOR = _rng.integers(0, 1 << 32, _HASHES, dtype=np.uint32)
 _TIMES = _rng.integers(0, 1 << 32, _HASHES, dtype=np.uint32) | np.uint32(1)
-# A random value for each byte, so words that share letters don't share sums.
-_BYTE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64)
-_BYTE[0x41:0x5B] = _BYTE[0x61:0x7B]
-_WHITE = np.zeros(256, bool)
-_WHITE[[0x20, *range(0x09, 0x0E)]] = True
+# Goes into the second of the two sums that stand for a set.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, A-Z in lower case, and where each text's words begin."""
-    inside = ~_WHITE[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    edges = bounds[:-1][bounds[1:] > bounds[:-1]]
-    first[edges] = inside[edges]  # a text's first word doesn't go on from the text before
-    start = np.flatnonzero(first)
-    if not len(start):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    # A word is the sum of its bytes' values, each times a power of the base by its place.
-    place = np.zeros(len(data), np.int64)
-    place[start[0] :] = np.arange(start[0], len(data)) - np.repeat(start, np.diff(start, append=len(data)))
-    powers = np.cumprod(np.full(int(place.max()) + 1, _BASE))
-    values = np.where(inside, _BYTE[data] * powers[place], np.uint64(0))
-    return mixed(np.add.reduceat(values, start)), np.searchsorted(start, bounds)
-
-
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``words`` words.
 
@@ -69,13 +54,9 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """
     data, bounds = text_bytes(texts)
     for first, last in steps(bounds, 2 << 20):
-        hashes, at = _word_hashes(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
+        hashes, at = word_hashes(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first], NOT_SPACE)
         for a, b in zip(at[:-1], at[1:], strict=True):
-            size = min(words, b - a)
-            runs = np.full(b - a - size + 1 if size else 0, size, np.uint64)
-            for i in range(size):
-                runs = mixed(runs ^ hashes[a + i : b - size + 1 + i])
-            yield np.unique(runs)
+            yield np.unique(run_hashes(hashes[a:b], min(words, b - a))) if a < b else hashes[:0]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -146,29 +127,29 @@ class _Search:
         table.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def sets(self, name: str, pairs: DataFrame, classes: DataFrame) -> DataFrame:
-        """The full set of each class in ``pairs``, from its first document's text.
+    def sets(self, name: str, asked: DataFrame, classes: DataFrame) -> DataFrame:
+        """The full set of each ``class`` in ``asked``, from its first document's text.
 
         The shingles are made again, as those of all documents would take more room than the
         corpus. Repeats of a row add nothing.
         """
-        asked = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-        asked = classes.join(asked, "class").select("class", "high", "low", "text_hash", F.col("doc_id").alias("id"))
+        asked = classes.join(asked.distinct(), "class").select("class", "high", "low", "text_hash", F.col("doc_id").alias("id"))
         texts = self.docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(asked, "text_hash")
         texts = texts.where(F.col("doc_id").eqNullSafe(F.col("id"))).select("class", "text", "high", "low")
         words = self.words
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found, own = [], []
+                found, own = [np.zeros(0, np.uint64)], []
                 sums = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
                 for x, expected in zip(shingle_sets(batch.column(1), words), sums, strict=True):
                     own.append(_fingerprint(x) == expected)
-                    found.append(x.tobytes())
-                rows = pa.record_batch([batch.column(0), pa.array(found, pa.binary())], ["class", "shingles"])
-                yield rows.filter(pa.array(own, pa.bool_()))
+                    found.append(x)
+                ends = np.cumsum([len(x) for x in found]).astype(np.int32)
+                shingles = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
+                yield pa.record_batch([batch.column(0), shingles], ["class", "shingles"]).filter(pa.array(own, pa.bool_()))
 
-        full = texts.mapInArrow(sets, "class bigint, shingles binary")
+        full = texts.mapInArrow(sets, "class bigint, shingles array<bigint>")
         return self.stored(f"{name}-sets", full.groupBy("class").agg(F.first("shingles").alias("shingles")))
 
     def near(self, name: str, pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -179,21 +160,44 @@ class _Search:
 
     def links(self, name: str, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Those of the ``pairs`` whose full sets have enough in common."""
-        share = self.share
+        found = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+        common = F.size(F.array_intersect("x", "y"))
+        alike = common * 100 >= (F.size("x") + F.size("y") - common) * self.share
+        return self.stored(f"{name}-links", found.where(alike).select("a", "b"))
 
-        def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                kept = []
-                for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                    x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                    both = np.concatenate([x, y])
-                    both.sort()
-                    common = int((both[1:] == both[:-1]).sum())
-                    kept.append(100 * common >= share * (len(both) - common))
-                yield pa.record_batch([c.filter(pa.array(kept, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
+    def possible(self, rest: DataFrame, sets: DataFrame) -> DataFrame:
+        """Pairs of classes of different groups that may be links, among those that a key of ``rest`` brought together.
 
-        found = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-        return self.stored(f"{name}-links", found.mapInArrow(similar, "a bigint, b bigint"))
+        A key counts to the group that most of its classes are in; what is common is judged for each of these ``ground``s.
+        """
+        ground = rest.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("ground"))
+        within = rest.join(ground, "key").select("ground", "class", "group", "size").distinct()
+        within = self.stored("within", within)
+        share, own = self.share, ["ground", "group", "size", "common"]
+        shingles = within.join(sets, "class").select("ground", "class", "group", "size", F.explode("shingles").alias("shingle"))
+        often = shingles.groupBy("ground", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+        often = often.join(within.groupBy("ground").agg(F.count("*").alias("classes")), "ground")
+        often = self.stored("often", often.select("ground", "shingle", (F.col("n") * COMMON > F.col("classes")).alias("is_common")))
+        held = self.stored("held", shingles.join(often, ["ground", "shingle"]))
+
+        def enough(common: Column) -> Column:
+            return common * (100 + share) >= (F.col("size") + F.col("other_size")) * share
+
+        # Classes that agree in size and common shingles are looked at as one.
+        counted = held.where("is_common").groupBy("ground", "class", "group", "size").agg(F.count("*").alias("common"))
+        counted = self.stored("counted", counted.where(F.col("common") * 100 >= F.col("size") * share))
+        kinds = counted.select(own).distinct()
+        others = kinds.toDF("ground", "other_group", "other_size", "other_common")
+        kinds = kinds.join(others, "ground").where((F.col("group") < F.col("other_group")) & enough(F.least("common", "other_common")))
+        by_size = kinds.join(counted.withColumnRenamed("class", "a"), own).drop("group", "size", "common")
+        by_size = by_size.withColumnsRenamed({"other_group": "group", "other_size": "size", "other_common": "common"})
+        by_size = by_size.join(counted.withColumnRenamed("class", "b"), own)
+
+        rare = held.where("not is_common").select("ground", "shingle", "class", "group", "size")
+        met = rare.join(rare.toDF("ground", "shingle", "b", "other_group", "other_size"), ["ground", "shingle"])
+        met = met.where((F.col("group") < F.col("other_group")) & enough(F.least("size", "other_size")))
+        pairs = by_size.select("a", "b").union(met.select("class", "b"))
+        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> DataFrame:
@@ -231,19 +235,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> DataFra
     met = search.stored("met", keys.join(search.stored("shared", shared), "key"))
     pairs = met.where("class != root").select(F.least("root", "class").alias("a"), F.greatest("root", "class").alias("b"))
     near = search.near("first", pairs.distinct(), classes)
-    links = search.links("first", near, search.sets("first", near, classes))
+    asked = near.select(F.col("a").alias("class")).union(near.select("b"))
+    links = search.links("first", near, search.sets("first", asked, classes))
 
     groups = classes.select("class", F.col("n_shingles").alias("size")).join(connected_components(links).toDF("class", "group"), "class", "left")
     groups = search.stored("groups", groups.withColumn("group", F.coalesce("group", "class")))
     members = search.stored("members", met.where("n > 2").join(groups, "class").select("key", "class", "root", "group", "size"))
     split = members.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
     rest = search.stored("rest", members.join(split, "key").where("class != root").drop("root"))
-    # Sets whose sizes differ by more can't have the share in common.
-    alike = F.greatest("size", "other_size") * share <= F.least("size", "other_size") * 100
-    other = rest.toDF("key", "b", "other", "other_size")
-    pairs = rest.join(other, "key").where((F.col("class") < F.col("b")) & (F.col("group") != F.col("other")) & alike)
-    near = search.near("rest", pairs.select(F.col("class").alias("a"), "b").distinct(), classes)
-    more = search.links("rest", near, search.sets("rest", near, classes))
+    sets = search.sets("rest", rest.select("class"), classes)
+    more = search.links("rest", search.near("rest", search.possible(rest, sets), classes), sets)
 
     component = connected_components(links.union(more)).toDF("class", "component")
     joined = classes.join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -272,7 +273,9 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) ->
     groups = near_duplicates(docs, words, share)
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
     first = groups.where("group is not null").groupBy("group").agg(first.alias("first")).select("first.id", "first.hash")
-    rows = docs.withColumn("_hash", F.xxhash64("text"))
-    same = (F.col("_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
-    one = rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    # Whole rows in one column, so none of their names can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
+    same = (F.col("text_hash") == F.col("hash")) & F.col("row.doc_id").eqNullSafe(F.col("id"))
+    one = rows.join(first, same, "left_semi").select(F.col("row.doc_id").alias("id"), "text_hash", "row")
+    one = one.dropDuplicates(["id", "text_hash"]).select("row.*")
     return one.union(docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))))

@@ -1,6 +1,6 @@
 import random
 
-from pickwise.llm.near_duplicates import near_duplicates
+from pickwise.llm.near_duplicates import near_duplicates, without_near_duplicates
 
 
 def shingles(text, n):
@@ -70,5 +70,34 @@ def test_group_that_the_first_of_a_key_does_not_connect(spark):
     assert sorted(found(spark, rows, words=2)) == sorted(expected(rows, 2, 80))
 
 
+def test_hundreds_of_near_misses_of_a_group(spark):
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(150)]
+
+    def changed(text, words):
+        copy = list(text)
+        for at in rng.sample(range(len(copy)), words):
+            copy[at] = f"new{rng.random()}"
+        return copy
+
+    copies = [changed(base, rng.randint(0, 6)) for _ in range(80)]
+    misses = [changed(base, rng.randint(11, 22)) for _ in range(300)]
+    # Some are like one another, or like a single member of the group, and some are cut short.
+    misses += [changed(rng.choice(misses), 3) for _ in range(60)] + [changed(rng.choice(copies), 10) for _ in range(60)]
+    misses += [rng.choice(copies)[: rng.randint(100, 140)] for _ in range(60)]
+    rows = list(enumerate(" ".join(t) for t in copies + misses))
+    rng.shuffle(rows)
+    assert sorted(found(spark, rows, words=2)) == sorted(expected(rows, 2, 80))
+
+
+def test_columns_of_any_name_come_through(spark):
+    rows = [(i, text, i, i + 1, i + 2, i + 3) for i, text in enumerate(corpus())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, id bigint, hash bigint, `text_hash` bigint, `row` bigint")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    first = {component for *_, component, is_kept in expected([r[:2] for r in rows], 5, 80) if is_kept}
+    assert sorted(tuple(r) for r in kept.collect()) == [r for r in rows if r[0] in first]
+
+
 def test_no_documents(spark):
     assert found(spark, []) == []
