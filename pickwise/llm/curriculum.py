@@ -123,6 +123,11 @@ def plan_mix(docs: DataFrame, shares=default_shares, epochs: float = 1.5, most:
     )
 
 
+def each_use(mix: DataFrame) -> DataFrame:
+    """A row for each time that ``mix`` takes a document, with its moment ``time``, in no order."""
+    return mix.withColumn("time", F.explode("times")).drop("times")
+
+
 def in_training_order(mix: DataFrame) -> DataFrame:
-    """A row for each time a document is taken, with its moment ``time``, sorted by it over all files."""
-    return mix.withColumn("time", F.explode("times")).drop("times").orderBy("time")
+    """``each_use`` sorted by ``time`` over all files."""
+    return each_use(mix).orderBy("time")

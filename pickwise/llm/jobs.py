@@ -84,7 +84,8 @@ def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often the training mix takes each document and when, in the order of first use."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "source", "text")
     mix = curriculum.plan_mix(docs).select("doc_id", "size", "source_size", "target", "taken", "times")
-    return mix.orderBy(F.asc_nulls_last(F.get("times", F.lit(0))))
+    # Documents that are never taken have no time; their ids spread them over the files.
+    return mix.orderBy(F.asc_nulls_last(F.get("times", F.lit(0))), "doc_id")
 
 
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:

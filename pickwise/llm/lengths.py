@@ -93,3 +93,30 @@ def length_histogram(counts: DataFrame) -> DataFrame:
             (1 - F.col("documents_over") / F.col("all_documents")).alias("quantile"),
         )
     )
+
+
+def answer_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
+    """What each of ``limits`` would cost as the context limit, whether a document has that length or not.
+
+    ``histogram`` comes from ``length_histogram``. One row per limit: ``context_limit``,
+    ``documents_over`` and ``tokens_over``, ``tokens_kept`` and ``quantile`` mean what they do there. Without documents, ``quantile`` is null.
+    """
+    # What lies over a limit is what lies over the longest length up to it; below the shortest, that is everything.
+    found = histogram.agg(
+        F.coalesce(F.sum("documents"), F.lit(0)).alias("documents"),
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+        *(
+            F.max_by(F.struct("documents_over", "tokens_over"), F.when(F.col("length") <= limit, F.col("length"))).alias(f"at{i}")
+            for i, limit in enumerate(limits)
+        ),
+    )
+    rows = [F.struct(F.lit(limit).cast("bigint").alias("context_limit"), F.col(f"at{i}").alias("at")) for i, limit in enumerate(limits)]
+    over = [F.coalesce(f"row.at.{c}_over", c).alias(f"{c}_over") for c in ("documents", "tokens")]
+    found = found.select("documents", "tokens", F.explode(F.array(*rows)).alias("row")).select("row.context_limit", "documents", "tokens", *over)
+    return found.select(
+        "context_limit",
+        "documents_over",
+        "tokens_over",
+        (F.col("tokens") - F.col("tokens_over") + F.col("documents_over") * F.col("context_limit")).alias("tokens_kept"),
+        (1 - F.try_divide("documents_over", "documents")).alias("quantile"),
+    )

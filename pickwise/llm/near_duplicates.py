@@ -243,10 +243,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> DataFra
     members = search.stored("members", met.where("n > 2").join(groups, "class").select("key", "class", "root", "group", "size"))
     split = members.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
     rest = search.stored("rest", members.join(split, "key").where("class != root").drop("root"))
-    sets = search.sets("rest", rest.select("class"), classes)
-    more = search.links("rest", search.near("rest", search.possible(rest, sets), classes), sets)
-
-    component = connected_components(links.union(more)).toDF("class", "component")
+    component = groups.select("class", F.col("group").alias("component"))
+    if not rest.isEmpty():
+        sets = search.sets("rest", rest.select("class"), classes)
+        more = search.links("rest", search.near("rest", search.possible(rest, sets), classes), sets)
+        component = connected_components(links.union(more)).toDF("class", "component")
     joined = classes.join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))
     lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = joined.join(lowest, "component").select(*group, "component_id", "component")

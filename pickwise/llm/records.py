@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from pickwise.llm.encoding import encoder
 
-# Records per file at most; a file is read as a whole, so this bounds a reader's memory.
-RECORDS_PER_FILE = 20_000
+# Records are written in blocks of about so many bytes, and files have so many blocks at most. A
+# file is read as a whole, so this bounds a reader's memory, however long the documents are.
+BLOCK_BYTES, BLOCKS_PER_FILE = 4 << 20, 8
 
 _HEAD = struct.Struct("<QI")
 _PAYLOAD = struct.Struct("<Bq")
@@ -87,17 +88,24 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     ``offset`` and ``size`` in bytes, ``doc_id``, ``n_tokens``, and ``file_start``, the ids before it in its file.
     """
 
+    block_bytes = BLOCK_BYTES
+
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block: list[bytes] = []
+        size = 0
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
             own = encoder(tokenizer_file)
             width = 2 if max(own.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
             for first, ids, bounds in own.encode(batch.column(1)):
-                rows = [
-                    frame(doc_ids[first + i], np.append(ids[bounds[i] : bounds[i + 1]], np.uint32(end_id)), width)
-                    for i in range(len(bounds) - 1)
-                ]
-                yield pa.record_batch({"record": pa.array(rows, pa.binary())})
+                for i in range(len(bounds) - 1):
+                    block.append(frame(doc_ids[first + i], np.append(ids[bounds[i] : bounds[i + 1]], np.uint32(end_id)), width))
+                    size += len(block[-1])
+                    if size >= block_bytes:
+                        yield pa.record_batch({"block": pa.array([b"\n".join(block)], pa.binary())})
+                        block, size = [], 0
+        if block:
+            yield pa.record_batch({"block": pa.array([b"\n".join(block)], pa.binary())})
 
     spark = docs.sparkSession
     # The row's place among those read splits repeated ids over several tasks.
@@ -107,9 +115,9 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
         .select("doc_id", "text")
     )
     (
-        ordered.mapInArrow(frames, "record binary")
-        .select(F.col("record").cast("string"))
-        .write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+        ordered.mapInArrow(frames, "block binary")
+        .select(F.col("block").cast("string"))
+        .write.option("maxRecordsPerFile", BLOCKS_PER_FILE)
         .text(f"{folder}/records")
     )
     _scan(spark, folder, _index_rows, "file string, offset bigint, size bigint, doc_id bigint, n_tokens bigint, file_start bigint").write.parquet(
@@ -168,8 +176,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all records before it; ``ids`` are little-endian 32-bit
     integers. Record files that hold nothing give no rows.
     """
-    # One row per file: file names ascend with doc_id.
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file. Names have the number of the task, then that of the file within it, and both ascend with
+    # doc_id; as text, c1000 would come before c101.
+    numbers = (F.regexp_extract("file", part, 1).cast("bigint") for part in (r"^part-(\d+)", r"-c(\d+)[^-]*$"))
+    before = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
     files = spark.read.parquet(f"{folder}/files").select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     rows = _scan(spark, folder, _token_rows, "file string, offset bigint, doc_id bigint, file_start bigint, n_tokens bigint, ids binary")
     return rows.join(files, "file").select(

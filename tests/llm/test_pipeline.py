@@ -1,6 +1,7 @@
 import corpus_pipeline
 import pytest
 from paths import table_folder
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +48,19 @@ def test_sources_are_packed_when_the_mix_wants_them(spark, tmp_path):
             weighted[source] += p.length * rank[p[number]] / len(rank)
         early, even, late = (weighted[s] / total[s] for s in "abc")
         assert early + 0.03 < even < late - 0.03
+
+
+def test_other_columns_come_through_whatever_their_names(spark, tmp_path):
+    names = ["id", "hash", "time", "size", "target", "n_words", "kept", "_words", "others", "judged", "row", "a.b"]
+    docs = spark.read.parquet(f"{table_folder('sf0.001')}/documents.parquet")
+    docs = docs.select("*", *(F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names))
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        out = stage(spark, docs, "")
+        assert out.columns[: len(docs.columns)] == docs.columns
+        out.write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}") if number < 3 else docs
+    rows = spark.read.parquet(f"{tmp_path}/3")
+    assert rows.columns[-1] == "time_" and rows.where("doc_id is not null").count()
+    for n in names:
+        assert rows.where(F.col(f"`{n}`") != F.concat(F.lit(n), F.col("doc_id").cast("string"))).count() == 0
+    assert corpus_pipeline.pack_sequences(spark, rows, "").count()

@@ -11,7 +11,8 @@ FILE = "word_bpe_49k.json"
 
 
 def test_documents_come_back_in_order(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(records, "RECORDS_PER_FILE", 7)
+    monkeypatch.setattr(records, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(records, "BLOCKS_PER_FILE", 3)
     texts = ["some words here\n", None, "", "Ünïcode\r\n", "a\nb", "long " * 40_000]
     rows = [(i * 7 % 50, texts[i % len(texts)]) for i in range(50)] + [(None, "no id"), (3, "again"), (3, "again")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
@@ -35,6 +36,20 @@ def test_documents_come_back_in_order(spark, tmp_path, monkeypatch):
     assert doc_id == 21 and len(ids) == entry["n_tokens"]
 
 
+def test_over_a_thousand_files_of_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "BLOCK_BYTES", 1)  # a block, and so a file, for each record
+    monkeypatch.setattr(records, "BLOCKS_PER_FILE", 1)
+    docs = spark.createDataFrame([(i, "word " * (i % 7)) for i in range(1150)], "doc_id bigint, text string")
+    folder = f"file://{tmp_path}/out"
+    records.write_records(docs, folder, tokenizer_path(FILE), 2)
+    found = records.read_records(spark, folder).select("doc_id", "start", "n_tokens", "file").orderBy("doc_id").collect()
+    assert len({r.file for r in found if r.file.startswith("part-00000")}) > 1000
+    at = 0
+    for r in found:
+        assert r.start == at
+        at += r.n_tokens
+
+
 def test_damage_is_noticed():
     whole = records.frame(5, np.array([1, 2, 70_000]), 4) + b"\n"
     assert records.record_size(whole, 0) == len(whole)
