@@ -183,21 +183,27 @@ class _Search:
         def enough(common: Column) -> Column:
             return common * (100 + share) >= (F.col("size") + F.col("other_size")) * share
 
+        # Shingles that no other class has were left out, so both counts say what a class can share at most.
+        counts = F.count_if("is_common").alias("common"), F.count_if(~F.col("is_common")).alias("rare")
+        counted = held.groupBy("ground", "class", "group", "size").agg(*counts)
+        counted = self.stored("counted", counted.where((F.col("common") + F.col("rare")) * 100 >= F.col("size") * share))
+
         # Classes that agree in size and common shingles are looked at as one.
-        counted = held.where("is_common").groupBy("ground", "class", "group", "size").agg(F.count("*").alias("common"))
-        counted = self.stored("counted", counted.where(F.col("common") * 100 >= F.col("size") * share))
         kinds = counted.select(own).distinct()
         others = kinds.toDF("ground", "other_group", "other_size", "other_common")
         kinds = kinds.join(others, "ground").where((F.col("group") < F.col("other_group")) & enough(F.least("common", "other_common")))
-        by_size = kinds.join(counted.withColumnRenamed("class", "a"), own).drop("group", "size", "common")
+        members = counted.drop("rare")
+        by_size = kinds.join(members.withColumnRenamed("class", "a"), own).drop("group", "size", "common")
         by_size = by_size.withColumnsRenamed({"other_group": "group", "other_size": "size", "other_common": "common"})
-        by_size = by_size.join(counted.withColumnRenamed("class", "b"), own)
+        by_size = by_size.join(members.withColumnRenamed("class", "b"), own)
 
-        rare = held.where("not is_common").select("ground", "shingle", "class", "group", "size")
-        met = rare.join(rare.toDF("ground", "shingle", "b", "other_group", "other_size"), ["ground", "shingle"])
-        met = met.where((F.col("group") < F.col("other_group")) & enough(F.least("size", "other_size")))
+        rare = held.where("not is_common").select("ground", "shingle", "class").join(counted, ["ground", "class"])
+        rare = rare.select("ground", "shingle", "class", "group", "size", "common", "rare")
+        met = rare.join(rare.toDF("ground", "shingle", "b", *(f"other_{c}" for c in rare.columns[3:])), ["ground", "shingle"])
+        shared = F.least("common", "other_common") + F.least("rare", "other_rare")
+        met = met.where((F.col("group") < F.col("other_group")) & enough(shared))
         pairs = by_size.select("a", "b").union(met.select("class", "b"))
-        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return self.stored("possible", pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> DataFrame:
