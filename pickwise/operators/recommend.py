@@ -76,9 +76,13 @@ def recommend_counters(adversaries: DataFrame, top: DataFrame) -> DataFrame:
 
     The placeholder is rank 1, champion 0 and zero measures.
     """
-    joined = adversaries.join(F.broadcast(bounded_top_counters(top)), "adversary_id", "left")
+    return _with_placeholders(adversaries.join(F.broadcast(bounded_top_counters(top)), "adversary_id", "left"))
+
+
+def _with_placeholders(joined: DataFrame, *keep: str) -> DataFrame:
     found = F.col("rank").isNotNull()
     return joined.select(
+        *keep,
         "request_file",
         "slot",
         "adversary_id",
@@ -99,7 +103,12 @@ def answer_requests(validated: DataFrame, top: DataFrame, pad_to: int | None = N
     answered = recommend_counters(request_adversaries(validated, pad_to), top).withColumn(
         "reject_reason", F.lit(None).cast("string")
     )
-    rejected = validated.where(F.col("reject_reason").isNotNull()).select(
+    return answered.select(*ANSWER_COLUMNS).unionByName(_rejections(validated))
+
+
+def _rejections(validated: DataFrame, *keep: str) -> DataFrame:
+    return validated.where(F.col("reject_reason").isNotNull()).select(
+        *keep,
         "request_file",
         "reject_reason",
         F.lit(None).cast("int").alias("slot"),
@@ -110,7 +119,18 @@ def answer_requests(validated: DataFrame, top: DataFrame, pad_to: int | None = N
         F.lit(None).cast("bigint").alias("wins"),
         F.lit(None).cast("bigint").alias("games"),
     )
-    return answered.select(*ANSWER_COLUMNS).unionByName(rejected)
+
+
+def answer_requests_by_day(validated: DataFrame, days: DataFrame, top: DataFrame) -> DataFrame:
+    """``answer_requests`` with the counters that ``top`` has for the ``stats_day`` of each request.
+
+    ``days`` gives each ``request_file`` its ``stats_day``, which is added to every row.
+    """
+    enemies = request_adversaries(validated).join(days, "request_file")
+    answered = _with_placeholders(enemies.join(top, ["stats_day", "adversary_id"], "left"), "stats_day")
+    rejected = _rejections(validated.join(days, "request_file"), "stats_day")
+    columns = ["request_file", "stats_day", *ANSWER_COLUMNS[1:]]
+    return answered.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(rejected).select(*columns)
 
 
 def answer_documents(answers: DataFrame) -> DataFrame:

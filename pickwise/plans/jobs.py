@@ -3,7 +3,7 @@
 Every function takes the session and the folder holding ``<table>.parquet`` files and
 returns a DataFrame. Jobs that produce files (stored games, statistics text, answer
 documents, pending downloads) write them into a new folder of their own under the
-session's shared folder and return what they wrote, read back. Nothing is overwritten.
+session's shared folder and return what they wrote, read back. Only a target that the caller names is overwritten.
 Some take options by name, with the service's values as defaults.
 """
 
@@ -201,10 +201,13 @@ def team_members(spark: SparkSession, folder: str) -> DataFrame:
     return teams.team_members(teams.game_team_keys(_games(spark, folder)))
 
 
-def team_matchup_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Matchup counts written as headerless ``loser,winner,wins`` text, read back."""
-    out = run_folder(spark, "team_matchup_counts")
-    src.write_team_matchups(teams.team_matchups(_games(spark, folder)), out)
+def team_matchup_counts(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+    """Matchup counts written as headerless ``loser,winner,wins`` text, read back.
+
+    They replace what the folder ``target`` holds; without one, they go to a new folder.
+    """
+    out = target or run_folder(spark, "team_matchup_counts")
+    src.write_team_matchups(teams.team_matchups(_games(spark, folder)), out, mode="overwrite")
     return src.read_team_matchups_text(spark, out)
 
 

@@ -1,394 +1,52 @@
-"""A match store that batches update in place: kept games plus aggregates folded from changes.
+"""Match files as they arrive, kept as an ordinary Parquet table of checked copies.
 
-Layout under the store's root folder (A is one attempt at a batch):
-
-    candidates/batch=V/attempt=A/                checked rows, one per game; removed once committed
-    changes/batch=V/attempt=A/                   games whose kept copy is new, with the old; removed, too
-    tables/<table>/batch=V/attempt=A/bucket=B/   rows version V wrote for bucket B of a table
-    commits/batch=V/attempt=A/                   commit record: every (table, bucket) and its folders
-
-The store numbers its versions itself, one after the other. Batches come from named sources,
-each with its own numbers; a commit record says how far each source has got, so two streams,
-or one that starts anew, never take each other's batches for their own.
-
-Every table is split into buckets by a hash of its key, and a bucket is a short list of
-folders. A batch appends a folder to the buckets that only gain rows (new games, signed
-aggregate deltas) and rewrites just the buckets where a kept copy is replaced, or whose
-list has grown past ``max_folders`` (compaction). So a batch costs in proportion to its own
-size, not to the history. The commit record lists the current folders of every bucket (at
-most tables x buckets x max_folders entries). Readers follow the newest complete record, so
-files of an interrupted attempt are never read; running the batch again makes a new attempt
-and commits it. Nothing is ever overwritten: folders left by interrupted
-attempts are inert and can be removed by whoever operates the store. A batch already
-committed is skipped; one that sets no kept copy changes nothing.
-
-Games keep the copy fetched last (then the greatest file name), an order-free rule, so any
-batch boundaries give the same table. Aggregates are kept exact under replacement: a
-batch's change set subtracts the old copy's contribution and adds the new copy's.
+Every batch appends its copies, checked and slim, and nothing is ever changed: which copy of a
+game counts is decided on reading. So a batch that is run again after a stop, a file that is
+delivered twice or comes weeks late, or any other order of arrival gives the same games, and all
+statistics follow from them. Each source of files appends to a partition of its own, so that
+several can write at once.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from typing import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions import utc_day
-from pickwise.operators.counters import fold_both_ways, winner_pairs, with_win_pct
-from pickwise.operators.games import GAME_COLUMNS, ingest_games
+from pickwise.operators.games import GAME_COLUMNS, check_games, keep_latest_copy
 from pickwise.sources import match_rows
 
-STORED_GAME_COLUMNS = [*GAME_COLUMNS, "fetched_at", "source_file", "game_version"]
-
-
-def _jfs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def finished_attempt(spark: SparkSession, folder: str, batch: int) -> str | None:
-    """The first finished attempt at a batch: a folder ``batch=K/attempt=A`` that holds ``_SUCCESS``.
-
-    Replays of a batch carry the same rows, so any finished attempt stands for it.
-    """
-    for attempt in sorted(subfolders(spark, f"{folder}/batch={batch}", "attempt=")):
-        done = f"{folder}/batch={batch}/attempt={attempt}"
-        fs, mark = _jfs(spark, f"{done}/_SUCCESS")
-        if fs.exists(mark):
-            return done
-    return None
-
-
-def complete_batches(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A finished attempt of each finished batch under ``folder``, newest first.
-
-    Batches are looked into one by one as they are asked for, so the newest costs the same however many there are.
-    """
-    for batch in sorted(map(int, subfolders(spark, folder, "batch=")), reverse=True):
-        if attempt := finished_attempt(spark, folder, batch):
-            yield attempt
-
-
-def read_small_text(spark: SparkSession, folder: str) -> str:
-    """The text of the part files of a folder written by ``DataFrame.write.text``.
-
-    Used for commit records, which are bounded in size, so reading them on the driver
-    through the cluster's file system costs no Spark job.
-    """
-    fs, p = _jfs(spark, folder)
-    jvm = spark.sparkContext._jvm
-    chunks = []
-    for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
-        name = status.getPath().getName()
-        if status.isFile() and name.startswith("part-"):
-            stream = fs.open(status.getPath())
-            try:
-                chunks.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-            finally:
-                stream.close()
-    return "".join(chunks)
-
-
-def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Names after ``prefix`` of the sub-folders of ``folder`` (empty if it does not exist)."""
-    fs, p = _jfs(spark, folder)
-    if not fs.exists(p):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    return [n[len(prefix):] for n in names if n.startswith(prefix)]
-
-
-@dataclass(frozen=True)
-class _Table:
-    name: str
-    key: list[str]
-    measures: list[str]  # empty: rows are replaced by key; otherwise measures are summed
-    ddl: str
-    delta: Callable[[DataFrame], DataFrame] | None = None  # changes -> signed rows (additive)
-
-    @property
-    def count_measure(self) -> str:
-        return "games" if "games" in self.measures else self.measures[0]
-
-
-def _side(changes: DataFrame, side: str, sign: int) -> DataFrame:
-    rows = changes.where(F.col(side).isNotNull()).select(f"{side}.*")
-    return rows.withColumn("_sign", F.lit(sign))
-
-
-def _both_sides(changes: DataFrame) -> DataFrame:
-    return _side(changes, "new", 1).unionByName(_side(changes, "old", -1))
-
-
-def _counter_delta(changes: DataFrame) -> DataFrame:
-    beaten = (
-        winner_pairs(_both_sides(changes), "_sign")
-        .groupBy("adversary_id", "champion_id")
-        .agg(F.sum("_sign").cast("bigint").alias("beaten"))
-    )
-    return fold_both_ways(beaten)
-
-
-def _matchup_delta(changes: DataFrame) -> DataFrame:
-    rows = _both_sides(changes).where(F.col("reject_reason").isNull())
-    return rows.select("loser_key", "winner_key", F.col("_sign").cast("bigint").alias("wins"))
-
-
-def _daily_delta(changes: DataFrame) -> DataFrame:
-    rows = _both_sides(changes).where(F.col("reject_reason").isNull())
-    won = F.array_distinct("winner_ids")
-    played = F.array_union(won, F.array_distinct("loser_ids"))
-    per_champion = rows.select(
-        utc_day(F.col("game_creation")).alias("day"), "_sign", won.alias("_won"), F.explode(played).alias("champion_id")
-    )
-    return per_champion.select(
-        "day",
-        "champion_id",
-        F.col("_sign").cast("bigint").alias("games"),
-        (F.col("_sign") * F.array_contains("_won", F.col("champion_id")).cast("int")).cast("bigint").alias("wins"),
-    )
-
-
-_GAME_DDL = (
+STORED_COLUMNS = [*GAME_COLUMNS, "fetched_at", "source_file", "game_version"]
+_SCHEMA = (
     "game_id bigint, game_creation timestamp, queue_id int, reject_reason string, "
     "winner_key bigint, loser_key bigint, winner_ids array<bigint>, loser_ids array<bigint>, "
     "fetched_at timestamp, source_file string, game_version string"
 )
 
-TABLES = {
-    "accepted": _Table("accepted", ["game_id"], [], _GAME_DDL),
-    "quarantine": _Table("quarantine", ["game_id"], [], _GAME_DDL),
-    "counter_stats": _Table(
-        "counter_stats", ["adversary_id", "champion_id"], ["wins", "games"],
-        "adversary_id bigint, champion_id bigint, wins bigint, games bigint", _counter_delta,
-    ),
-    "team_matchups": _Table(
-        "team_matchups", ["loser_key", "winner_key"], ["wins"],
-        "loser_key bigint, winner_key bigint, wins bigint", _matchup_delta,
-    ),
-    "daily_champion_games": _Table(
-        "daily_champion_games", ["day", "champion_id"], ["games", "wins"],
-        "day date, champion_id bigint, games bigint, wins bigint", _daily_delta,
-    ),
-}
-
-
-class MatchStore:
-    """Kept games (accepted and quarantined) and the aggregates chosen at creation.
-
-    Choose ``buckets`` so that one bucket of the games table stays within one task's
-    comfortable size (a few hundred MB): stored rows are slim (keys, sorted ids, times),
-    so a table of N games needs about N / 2,000,000 buckets. The bucket count and the
-    aggregates are fixed for the life of a store; opening it with others fails. ``max_folders`` bounds how many appended folders a bucket
-    collects before the next batch touching it compacts it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        buckets: int = 64,
-        aggregates: tuple[str, ...] = ("counter_stats", "team_matchups", "daily_champion_games"),
-        max_folders: int = 8,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.max_folders = max_folders
-        self.tables = [TABLES["accepted"], TABLES["quarantine"], *[TABLES[a] for a in aggregates]]
-
-    # State ---------------------------------------------------------------------------
-
-    def _bucket(self, table: _Table) -> Column:
-        return F.pmod(F.xxhash64(*table.key), F.lit(self.buckets)).cast("int")
-
-    def _commit(self, version: int) -> str | None:
-        """Folder of a finished commit record."""
-        return finished_attempt(self.spark, f"{self.root}/commits", version)
-
-    def _newest(self) -> int:
-        """The last version, -1 for none. Versions have no gaps, so a search in halves finds it."""
-        above = 1
-        while self._commit(above - 1):
-            above *= 2
-        low, high = above // 2 - 1, above - 1
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if self._commit(middle) else (low, middle)
-        return low
 
-    def _record(self) -> dict:
-        """The newest commit record, checked against how the store was opened."""
-        version = self._newest()
-        tables = [t.name for t in self.tables]
-        if version < 0:
-            return {"version": -1, "buckets": self.buckets, "names": tables, "sources": {}, "tables": {}}
-        record = json.loads(read_small_text(self.spark, self._commit(version)))
-        if record["buckets"] != self.buckets or sorted(record["names"]) != sorted(tables):
-            raise ValueError(f"the store has {record['buckets']} buckets and the tables {record['names']}")
-        return record
+def add_matches(docs: DataFrame, folder: str, source: str = "batch") -> None:
+    """Append match documents (columns of the match table) to the store; those without a game id are skipped."""
+    check_games(match_rows(docs)).select(*STORED_COLUMNS).write.mode("append").parquet(f"{folder}/source={source}")
 
-    def version(self) -> int:
-        """Number of the newest version, from 0; -1 when the store is empty."""
-        return self._newest()
 
-    def committed(self) -> dict[str, int]:
-        """The last batch of each source that the store holds."""
-        return self._record()["sources"]
+def stored_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every copy of every game that was added."""
+    return spark.read.schema(f"{_SCHEMA}, source string").parquet(folder).select(*STORED_COLUMNS)
 
-    def _state(self) -> dict[str, dict[int, list[str]]]:
-        """For every table and bucket, its current folders (``batch=K/attempt=A``)."""
-        return self._folders(self._record())
 
-    @staticmethod
-    def _folders(record: dict) -> dict[str, dict[int, list[str]]]:
-        return {t: {int(b): list(fs) for b, fs in m.items()} for t, m in record["tables"].items()}
+def stored_games(spark: SparkSession, folder: str) -> DataFrame:
+    """One checked row per game, from its copy fetched last; rejected games have a ``reject_reason``."""
+    return keep_latest_copy(stored_copies(spark, folder))
 
-    def _read_folders(self, table: _Table, state, buckets=None) -> DataFrame:
-        """Raw rows of a table's folders (all buckets, or the given ones), with ``_bucket``."""
-        current = state.get(table.name, {})
-        paths = [
-            f"{self.root}/tables/{table.name}/{folder}/bucket={b}"
-            for b in sorted(current if buckets is None else set(buckets) & set(current))
-            for folder in current[b]
-        ]
-        if not paths:
-            empty = self.spark.createDataFrame([], table.ddl)
-            return empty.withColumn("_bucket", F.lit(None).cast("int"))
-        rows = self.spark.read.schema(table.ddl).parquet(*paths)
-        return rows.withColumn("_bucket", self._bucket(table))
 
-    def _summed(self, table: _Table, rows: DataFrame, keep_partial: bool = False) -> DataFrame:
-        """Additive rows folded to one row per key.
-
-        Totals drop keys whose count fell to zero; a batch's partial sums (``keep_partial``)
-        drop only all-zero rows, since a replaced copy can move wins while games net to zero.
-        """
-        summed = rows.groupBy("_bucket", *table.key).agg(
-            *[F.sum(m).cast("bigint").alias(m) for m in table.measures]
-        )
-        if keep_partial:
-            return summed.where(reduce(lambda a, b: a | b, [F.col(m) != 0 for m in table.measures]))
-        return summed.where(F.col(table.count_measure) != 0)
-
-    def read(self, name: str, state=None) -> DataFrame:
-        """Current content of one table."""
-        table = TABLES[name]
-        rows = self._read_folders(table, self._state() if state is None else state)
-        if table.measures:
-            rows = self._summed(table, rows)
-        return rows.drop("_bucket")
-
-    def games(self) -> DataFrame:
-        state = self._state()
-        both = self.read("accepted", state).unionByName(self.read("quarantine", state))
-        return both.select(*GAME_COLUMNS)
-
-    def counter_stats(self) -> DataFrame:
-        stats = with_win_pct(self.read("counter_stats"))
-        return stats.select("adversary_id", "champion_id", "win_pct", "wins", "games")
-
-    # Updates -------------------------------------------------------------------------
-
-    def _buckets_of(self, df: DataFrame) -> list[int]:
-        # At most ``buckets`` values: small enough to bring to the driver.
-        return sorted(int(r[0]) for r in df.select("_bucket").distinct().collect())
-
-    def _changes(self, batch_rows: DataFrame, state, folder: str) -> DataFrame:
-        games_table = TABLES["accepted"]
-        candidates = ingest_games(match_rows(batch_rows)).select(*STORED_GAME_COLUMNS)
-        candidates = candidates.withColumn("_bucket", self._bucket(games_table))
-        staged = f"{self.root}/candidates/{folder}"
-        candidates.write.parquet(staged)
-        candidates = self.spark.read.parquet(staged)
-        buckets = self._buckets_of(candidates)
-        current = self._read_folders(TABLES["accepted"], state, buckets).unionByName(
-            self._read_folders(TABLES["quarantine"], state, buckets)
-        )
-        cur = current.select("game_id", F.struct(*STORED_GAME_COLUMNS).alias("old"))
-        new = candidates.select("game_id", "_bucket", F.struct(*STORED_GAME_COLUMNS).alias("new"))
-        joined = new.join(cur, "game_id", "left")
-        newer = F.col("old").isNull() | (
-            F.struct("new.fetched_at", "new.source_file") > F.struct("old.fetched_at", "old.source_file")
-        )
-        path = f"{self.root}/changes/{folder}"
-        joined.where(newer).write.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _batch_rows(
-        self, table: _Table, changes: DataFrame, state, replaced: set[int]
-    ) -> tuple[DataFrame, set[int]]:
-        """Rows this batch writes for a table, and the buckets written whole (not appended).
-
-        ``replaced`` holds the buckets where this batch replaces a kept copy.
-        """
-        current = state.get(table.name, {})
-        crowded = {b for b, ks in current.items() if len(ks) >= self.max_folders}
-        if not table.measures:
-            accepted = F.col("reject_reason").isNull()
-            incoming = changes.select("_bucket", "new.*").where(
-                accepted if table.name == "accepted" else ~accepted
-            )
-            whole = (replaced | crowded) & set(current)
-            kept = self._read_folders(table, state, whole).join(
-                changes.select("game_id"), "game_id", "left_anti"
-            )
-            return kept.unionByName(incoming), whole
-        delta = table.delta(changes).withColumn("_bucket", self._bucket(table))
-        delta = self._summed(table, delta, keep_partial=True)
-        whole = crowded & set(self._buckets_of(delta)) if crowded else set()
-        if not whole:
-            return delta, whole
-        rows = self._summed(
-            table, self._read_folders(table, state, whole).unionByName(delta), keep_partial=True
-        )
-        return rows, whole
-
-    def merge_batch(self, batch_rows: DataFrame, batch: int, source: str = "") -> bool:
-        """Fold one batch of match rows into the store; False if it was already committed.
-
-        Each ``source`` numbers its batches in arrival order. One writer at a time merges into a
-        store. ``batch_rows`` has the match table's
-        columns; copies within and across batches are reduced by the kept-copy rule.
-        """
-        record = self._record()
-        last = record["sources"].get(source, -1)
-        if batch == last:
-            return False
-        if batch < last:
-            raise ValueError(f"batch {batch} arrives after committed batch {last}")
-        state = self._folders(record)
-        folder = f"batch={record['version'] + 1}/attempt={uuid.uuid4().hex}"
-        changes = self._changes(batch_rows, state, folder)
-        new_state = {t.name: {b: list(fs) for b, fs in state.get(t.name, {}).items()} for t in self.tables}
-        replaced = set(self._buckets_of(changes.where(F.col("old").isNotNull())))
-        for table in self.tables:
-            rows, whole = self._batch_rows(table, changes, state, replaced)
-            out = f"{self.root}/tables/{table.name}/{folder}"
-            # One task per bucket writes it, so a bucket gains one file per batch, not one per task.
-            rows.repartition("_bucket").withColumnRenamed("_bucket", "bucket").write.partitionBy("bucket").parquet(out)
-            written = {int(b) for b in subfolders(self.spark, out, "bucket=")}
-            buckets = new_state[table.name]
-            for b in whole - written:
-                buckets.pop(b, None)
-            for b in written:
-                buckets[b] = [folder] if b in whole else buckets.get(b, []) + [folder]
-        record |= {
-            "version": record["version"] + 1,
-            "sources": record["sources"] | {source: batch},
-            "tables": {t: {str(b): fs for b, fs in sorted(m.items())} for t, m in new_state.items()},
-        }
-        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(
-            f"{self.root}/commits/{folder}"
-        )
-        for made in ("candidates", "changes"):  # by this call, and of no more use
-            fs, path = _jfs(self.spark, f"{self.root}/{made}/{folder}")
-            fs.delete(path, True)
-        return True
+def daily_champion_games(games: DataFrame) -> DataFrame:
+    """Per UTC day of play and champion, the accepted games it was in and those it won."""
+    won = F.array_distinct("winner_ids")
+    rows = games.where(F.col("reject_reason").isNull()).select(
+        utc_day(F.col("game_creation")).alias("day"),
+        won.alias("won"),
+        F.explode(F.array_union(won, F.array_distinct("loser_ids"))).alias("champion_id"),
+    )
+    return rows.groupBy("day", "champion_id").agg(
+        F.count("*").alias("games"), F.count_if(F.array_contains("won", F.col("champion_id"))).alias("wins")
+    )

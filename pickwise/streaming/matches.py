@@ -1,13 +1,9 @@
-"""Match files as a stream: every micro-batch is folded into a ``MatchStore``.
+"""Match files as a stream: every micro-batch is appended to the match store.
 
-The stream reads new match files from a landing folder with the match table's declared
-schema. Each micro-batch goes to ``MatchStore.merge_batch`` under its epoch number and the id that
-Spark gives a stream with its checkpoint, so streams that share a store don't mix, and the
-stream's own checkpoint (which offsets were read) and the store's commit records (which
-epochs were folded in) together give exactly-once results across stops and restarts: an
-epoch replayed after a stop is either skipped (already committed) or redone from scratch.
-Late files, even weeks late, simply update the games and days they belong to; nothing is
-dropped for lateness, so no watermark is involved.
+The stream's own checkpoint tells which files were read. If it stops between appending and
+noting that, the batch is appended again, which changes nothing (see ``plans.store``). Late files
+count for the games and days they belong to; nothing is dropped for lateness, so there is no
+watermark.
 """
 
 from __future__ import annotations
@@ -17,9 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pickwise.plans.store import MatchStore, complete_batches
+from pickwise.operators.counters import counter_stats
+from pickwise.plans.store import add_matches, stored_games
 from pickwise.sources.sinks import write_counter_stats
 from pickwise.sources.tables import SCHEMAS
+from pickwise.streaming.attempts import complete_batches
 
 
 def match_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,27 +31,28 @@ def start_match_ingest(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
-    store: MatchStore,
+    store: str,
     *,
     publish_stats_to: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start folding arriving match files into ``store``.
+    """Start adding match files that arrive in ``landing`` to the ``store`` folder.
 
-    With ``publish_stats_to``, every epoch that changed something also publishes the
-    recommender's statistics text file from the store's current pair statistics, as a new
-    ``batch=K/attempt=A`` folder there; ``latest_published`` finds the newest.
+    With ``publish_stats_to``, every micro-batch also writes the recommender's statistics file
+    from all games stored so far, as a new ``batch=K/attempt=A`` folder there;
+    ``latest_published`` finds the newest.
     """
 
-    def fold(batch: DataFrame, epoch: int) -> None:
+    def add(batch: DataFrame, epoch: int) -> None:
+        # Spark's name for this stream, which it keeps with the checkpoint.
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        changed = store.merge_batch(batch, epoch, source=stream)
-        if changed and publish_stats_to:
-            folder = f"{publish_stats_to}/batch={store.version()}/attempt={uuid.uuid4().hex}"
-            write_counter_stats(store.counter_stats(), folder)
+        add_matches(batch, store, stream)
+        if publish_stats_to:
+            folder = f"{publish_stats_to}/batch={epoch}/attempt={uuid.uuid4().hex}"
+            write_counter_stats(counter_stats(stored_games(spark, store)), folder)
 
-    writer = match_file_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(fold)
+    writer = match_file_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(add)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -1,39 +1,50 @@
-"""No game is lost or counted twice, whoever delivers it and however the store is opened."""
+"""No game is lost or counted twice, whoever delivers it, in whatever order and however often."""
 
-import pytest
-from builders import game, match_docs
+import datetime as dt
 
-from pickwise.plans.store import MatchStore
+from builders import T0, game, match_docs
+
+from pickwise.operators.counters import counter_stats, top_counters
+from pickwise.operators.daily_stats import daily_top_counters
+from pickwise.operators.games import ingest_games
+from pickwise.plans.store import add_matches, stored_copies, stored_games
+from pickwise.sources import match_rows, read_table
 from pickwise.streaming.matches import start_match_ingest
+from compare import same_rows, spark_rows
+from paths import table_folder
 
 A, B = [1, 2, 3, 4, 5], [6, 7, 8, 9, 10]
 
 
-def ids(store):
-    return sorted(r.game_id for r in store.games().collect())
+def test_batches_that_are_repeated_or_late_change_nothing(spark, tmp_path):
+    day = dt.timedelta(days=1)
+    newest = game(1, B, A, source="games/b.json", fetched=T0 + 2 * day)
+    batches = [[newest, game(2, A, B)], [game(1, A, B, source="games/a.json"), game(3, A, A[:4])], [newest]]
+    for number, rows in enumerate([*batches, *batches]):
+        add_matches(match_docs(spark, [*rows, game(None, A, B)]), str(tmp_path), f"source{number % 2}")
+    found = {r.game_id: (r.winner_ids, r.reject_reason) for r in stored_games(spark, str(tmp_path)).collect()}
+    assert found == {1: (B, None), 2: (A, None), 3: (None, "bad_team")}
 
 
-def test_streams_that_share_a_store_keep_their_own_place(spark, tmp_path):
-    store = MatchStore(spark, str(tmp_path / "store"), buckets=2, aggregates=())
+def test_streams_that_share_a_store(spark, tmp_path):
+    store = str(tmp_path / "store")
     for number in (1, 2, 3):  # two landings, and the second read again with a new checkpoint
         landing = str(tmp_path / f"landing{min(number, 2)}")
         if number < 3:
             match_docs(spark, [game(number, A, B)]).write.parquet(landing)
         start_match_ingest(spark, landing, str(tmp_path / f"checkpoint{number}"), store).awaitTermination()
-    assert ids(store) == [1, 2]
-    assert len(store.committed()) == 3
-
-
-def test_store_opened_with_other_settings_is_refused(spark, tmp_path):
-    root = str(tmp_path / "store")
-    MatchStore(spark, root, buckets=3, aggregates=()).merge_batch(match_docs(spark, [game(1, A, B)]), 0)
-    with pytest.raises(ValueError):
-        MatchStore(spark, root, buckets=2, aggregates=()).merge_batch(match_docs(spark, [game(1, A, B)]), 1)
-    with pytest.raises(ValueError):
-        MatchStore(spark, root, buckets=3).games()
-    again = MatchStore(spark, root, buckets=3, aggregates=())
-    for batch in range(1, 4):
-        assert again.merge_batch(match_docs(spark, [game(1, A, B), game(batch, A, B)]), batch)
-        assert again.version() == batch
-    assert ids(again) == [1, 2, 3]
-    assert not (tmp_path / "store/changes/batch=1").exists() or not list((tmp_path / "store/changes/batch=1").iterdir())
+    assert sorted(r.game_id for r in stored_games(spark, store).collect()) == [1, 2]
+
+
+def test_daily_counters_equal_those_of_the_files_fetched_before(spark, tmp_path):
+    docs = read_table(spark, table_folder("sf0.001"), "match_docs")
+    add_matches(docs, str(tmp_path))
+    days = [dt.date(2017, 5, 1), dt.date(2017, 8, 9), dt.date(2017, 10, 1), dt.date(2018, 6, 1)]
+    asked = spark.createDataFrame([(d,) for d in [*days, days[1]]], "stats_day date")
+    found = spark_rows(daily_top_counters(stored_copies(spark, str(tmp_path)), asked, min_games=3))
+    for day in days:
+        before = docs.where(docs.fetched_at < dt.datetime(day.year, day.month, day.day))
+        expected = spark_rows(top_counters(counter_stats(ingest_games(match_rows(before))), min_games=3))
+        ok, detail = same_rows([r[1:] for r in found if r[0] == day], expected)
+        assert ok, (day, detail)
+    assert len(found) > 100
