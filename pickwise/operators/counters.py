@@ -227,3 +227,29 @@ def stats_source_comparison(outside: DataFrame, computed: DataFrame) -> DataFram
         "computed_wins",
         source.alias("source"),
     )
+
+
+def ban_suggestions(games: DataFrame, min_games: int = 30, k: int = 5) -> DataFrame:
+    """For each champion, the ``k`` enemies whose ban would raise its win percentage most.
+
+    ``gain`` is how far its percentage over the games without that enemy lies above that over all its games, so an enemy counts by how
+    strong it is and how often it is met. Only enemies met in ``min_games`` games count.
+    """
+    sides = F.array(
+        F.struct(F.array_distinct("winner_ids").alias("ids"), F.lit(1).alias("won")),
+        F.struct(F.array_distinct("loser_ids").alias("ids"), F.lit(0).alias("won")),
+    )
+    teams = games.where(F.col("reject_reason").isNull()).select(F.explode(sides).alias("side"))
+    totals = teams.select(F.explode("side.ids").alias("champion_id"), "side.won").groupBy("champion_id")
+    totals = totals.agg(F.count("*").alias("all_games"), F.sum("won").alias("all_wins"))
+    met = counter_stats(games).where((F.col("games") >= min_games) & (F.col("adversary_id") != F.col("champion_id")))
+    rows = met.join(totals, "champion_id").where("games < all_games")
+    without = (F.col("all_wins") - F.col("wins")) / (F.col("all_games") - F.col("games"))
+    gain = F.lit(100.0) * (without - F.col("all_wins") / F.col("all_games"))
+    # In whole numbers, as equal percentages may differ in their last digit.
+    better = F.col("all_wins") * F.col("games") > F.col("wins") * F.col("all_games")
+    order = Window.partitionBy("champion_id").orderBy(F.desc("gain"), F.desc("games"), "adversary_id")
+    ranked = rows.where(better).withColumn("gain", gain).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(
+        "champion_id", "rank", F.col("adversary_id").alias("ban_id"), F.col("games").alias("met_games"), F.col("wins").alias("met_wins"), "gain"
+    )

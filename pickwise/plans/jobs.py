@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise import sources as src
-from pickwise.operators import cores, counters, discovery, estimates, games, playable, recommend, teams
+from pickwise.operators import cores, counters, discovery, estimates, games, playable, players, recommend, shifts, teams
 from pickwise.plans.workspace import run_folder, shared_folder
 from pickwise.sources.stats import rejected_counter_stats
 
@@ -265,6 +265,26 @@ def winning_cores(spark: SparkSession, folder: str, *, min_games: int = 30) -> D
     return cores.winning_cores(_games(spark, folder), min_games)
 
 
+def ban_suggestions(spark: SparkSession, folder: str, *, min_games: int = 30) -> DataFrame:
+    """For each champion, the enemies whose ban would raise its win percentage most."""
+    return counters.ban_suggestions(_games(spark, folder), min_games)
+
+
+def champion_shifts(spark: SparkSession, folder: str, *, penalty: float = 20.0) -> DataFrame:
+    """Days on which a champion's win rate changed, so that counters from before can be distrusted."""
+    return shifts.champion_shifts(_games(spark, folder), penalty)
+
+
+def play_sessions(spark: SparkSession, folder: str, *, max_gap: int = 60) -> DataFrame:
+    """How players' win rate changes from game to game within one sitting."""
+    return players.play_sessions(players.played_games(src.read_match_players(spark, folder)), max_gap)
+
+
+def overlapping_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that seem to play two games at once, a sign of match files with wrong times or players."""
+    return players.overlapping_games(src.read_match_players(spark, folder))
+
+
 def stats_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Outside and computed pair statistics side by side, pair by pair."""
     computed = counters.counter_stats(_games(spark, folder))

@@ -130,3 +130,19 @@ def read_match_accounts(spark: SparkSession, folder: str) -> DataFrame:
     columns = ("game_id", "source_file", "fetched_at", "game_creation")
     schema = T.StructType([*(SCHEMAS["match_docs"][c] for c in columns), T.StructField("participants", account)])
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/match_docs.parquet")
+
+
+_PLAYER = T.StructType([*_PARTICIPANT.fields, T.StructField("accountId", T.LongType())])
+# The match table with each participant's account and how long the game took.
+MATCH_PLAYERS = T.StructType(
+    [
+        *(f for f in SCHEMAS["match_docs"].fields if f.name != "participants"),
+        T.StructField("game_duration", T.IntegerType()),
+        T.StructField("participants", T.ArrayType(_PLAYER)),
+    ]
+)
+
+
+def read_match_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The match table with the columns of ``MATCH_PLAYERS``."""
+    return spark.read.schema(MATCH_PLAYERS).parquet(f"{folder.rstrip('/')}/match_docs.parquet")
