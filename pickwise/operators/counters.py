@@ -8,7 +8,7 @@ games(a, b) = games(b, a) = wins(a, b) + wins(b, a).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions import MAX_CHAMPION_ID, MIN_CHAMPION_ID, patch_of, utc_day
@@ -253,3 +253,40 @@ def ban_suggestions(games: DataFrame, min_games: int = 30, k: int = 5) -> DataFr
     return ranked.select(
         "champion_id", "rank", F.col("adversary_id").alias("ban_id"), F.col("games").alias("met_games"), F.col("wins").alias("met_wins"), "gain"
     )
+
+
+# Skill tiers, the highest first.
+TIERS = ["CHALLENGER", "MASTER", "DIAMOND", "PLATINUM", "GOLD", "SILVER", "BRONZE"]
+
+
+def file_tiers(tier_docs: DataFrame) -> DataFrame:
+    """The tier that most participants of each match file hold (the higher of equally frequent ones), if any."""
+    held = F.col("participants.highestAchievedSeasonTier")
+
+    def count(tier: str) -> Column:
+        return F.size(F.filter(held, lambda x: x == tier))
+
+    counted = [F.struct(count(tier).alias("n"), F.lit(-i).alias("order"), F.lit(tier).alias("tier")) for i, tier in enumerate(TIERS)]
+    best = F.array_max(F.array(*counted))
+    return tier_docs.select("source_file", F.when(best["n"] > 0, best["tier"]).alias("tier")).groupBy("source_file").agg(F.max("tier").alias("tier"))
+
+
+def counter_stats_by_tier(games: DataFrame, tiers: DataFrame) -> DataFrame:
+    """``counter_stats`` split by the tier of each game's kept file; games without one are ``UNRANKED``."""
+    accepted = games.where(F.col("reject_reason").isNull()).join(tiers, "source_file", "left")
+    accepted = accepted.withColumn("tier", F.coalesce("tier", F.lit("UNRANKED")))
+    beaten = winner_pairs(accepted, "tier").groupBy("tier", "adversary_id", "champion_id").agg(F.count(F.lit(1)).alias("beaten"))
+    return with_win_pct(fold_both_ways(beaten, "tier")).select("tier", *STAT_COLUMNS)
+
+
+def personal_counters(played: DataFrame, account_ids: DataFrame, stats: DataFrame, min_own_games: int = 5, k: int = 5, min_games: int = 30) -> DataFrame:
+    """Each account's ``k`` best counters to every enemy among the champions it played in ``min_own_games`` different games.
+
+    ``played`` has a row per account, champion and game, repeats allowed. Counters are ranked as by ``top_counters``.
+    """
+    pool = played.join(account_ids.select("account_id").distinct(), "account_id", "left_semi").where(F.col("champion").isNotNull())
+    pool = pool.groupBy("account_id", F.col("champion").alias("champion_id")).agg(F.count_distinct("game_id").alias("own_games"))
+    candidates = pool.where(F.col("own_games") >= min_own_games).join(supported_counters(stats.distinct(), min_games), "champion_id")
+    order = Window.partitionBy("account_id", "adversary_id").orderBy(F.desc("win_pct"), F.desc("games"), "champion_id", F.desc("wins"))
+    ranked = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("account_id", "adversary_id", "rank", "champion_id", "own_games", "win_pct", "wins", "games")

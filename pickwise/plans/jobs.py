@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise import sources as src
-from pickwise.operators import cores, counters, discovery, estimates, games, playable, players, recommend, shifts, teams
+from pickwise.operators import cores, counters, discovery, estimates, games, names, playable, players, priority, recommend, shifts, skill, steadied, teams
 from pickwise.plans.workspace import run_folder, shared_folder
 from pickwise.sources.stats import rejected_counter_stats
 
@@ -285,6 +285,30 @@ def overlapping_games(spark: SparkSession, folder: str) -> DataFrame:
     return players.overlapping_games(src.read_match_players(spark, folder))
 
 
+def account_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's rating from game results, allowing for the strength of team mates and opponents."""
+    shared_folder(spark)
+    return skill.account_skill(src.read_match_players(spark, folder))
+
+
+def steadied_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every enemy's counters, those of rarely met pairs drawn towards the average."""
+    shared_folder(spark)
+    return steadied.steadied_counters(_outside_stats(spark, folder))
+
+
+def counter_stats_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair statistics split by skill tier, since counters that work for experts may fail for beginners."""
+    tiers = counters.file_tiers(_t(spark, folder, "match_tier_docs"))
+    return counters.counter_stats_by_tier(_games(spark, folder), tiers)
+
+
+def personal_counters(spark: SparkSession, folder: str, *, min_own_games: int = 5) -> DataFrame:
+    """For every league player, the best counters among the champions that player really plays."""
+    played = src.match_list_rows(src.read_played_champions(spark, folder))
+    return counters.personal_counters(played, _league_accounts(spark, folder), _outside_stats(spark, folder), min_own_games)
+
+
 def stats_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Outside and computed pair statistics side by side, pair by pair."""
     computed = counters.counter_stats(_games(spark, folder))
@@ -400,6 +424,27 @@ def outdated_match_lists(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.outdated_match_lists(lists, src.read_match_accounts(spark, folder))
 
 
+def download_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads that got lost but won't be repeated, and documents that would be fetched again."""
+    tables = [_t(spark, folder, t) for t in ("league_docs", "player_docs", "match_list_entries", "match_docs")]
+    return discovery.download_audit(_t(spark, folder, "fetch_log"), discovery.stored_resources(*tables))
+
+
+def crawl_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending match and match-list downloads, by how closely they are tied to the league's players."""
+    shared_folder(spark)
+    lists = src.match_lists(_t(spark, folder, "match_list_entries"))
+    edges = priority.account_game_edges(lists, src.read_match_accounts(spark, folder))
+    shares = priority.visit_shares(edges, _league_accounts(spark, folder))
+    return priority.crawl_priority(shares, _t(spark, folder, "fetch_log"))
+
+
+def player_name_matches(spark: SparkSession, folder: str, *, max_distance: int = 2) -> DataFrame:
+    """League names without a player file, with the files whose names differ by case, accents, spaces or typing errors."""
+    entries = src.league_entries(_t(spark, folder, "league_docs"))
+    return names.player_name_matches(entries, _accounts(spark, folder), _league_accounts(spark, folder), max_distance)
+
+
 def reachable_games(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl expansion from league accounts; reached games without a match file are listed."""
     shared_folder(spark)

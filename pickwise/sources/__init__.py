@@ -1,6 +1,6 @@
 """Readers for the raw documents and writers for the files the jobs produce."""
 
-from pickwise.sources.tables import read_match_accounts, read_match_players, read_table
+from pickwise.sources.tables import read_match_accounts, read_match_players, read_played_champions, read_table
 from pickwise.sources.api_files import (
     read_catalog_files,
     read_featured_files,
@@ -56,6 +56,7 @@ __all__ = [
     "read_match_docs",
     "read_match_files",
     "read_match_players",
+    "read_played_champions",
     "read_request_files",
     "read_table",
     "read_team_matchups_text",

@@ -116,6 +116,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ]
     ),
     "stat_lines": T.StructType([T.StructField("line", T.StringType())]),
+    "match_tier_docs": T.StructType(
+        [
+            T.StructField("source_file", T.StringType()),
+            T.StructField("participants", T.ArrayType(T.StructType([T.StructField("highestAchievedSeasonTier", T.StringType())]))),
+        ]
+    ),
 }
 
 
@@ -146,3 +152,9 @@ MATCH_PLAYERS = T.StructType(
 def read_match_players(spark: SparkSession, folder: str) -> DataFrame:
     """The match table with the columns of ``MATCH_PLAYERS``."""
     return spark.read.schema(MATCH_PLAYERS).parquet(f"{folder.rstrip('/')}/match_docs.parquet")
+
+
+def read_played_champions(spark: SparkSession, folder: str) -> DataFrame:
+    """The match-list entries' files, games and champions."""
+    schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("game_id", T.LongType()), T.StructField("champion", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/match_list_entries.parquet")

@@ -19,6 +19,7 @@ TABLES = [
     "pick_requests",
     "champion_catalog",
     "stat_lines",
+    "match_tier_docs",
 ]
 
 
