@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise import sources as src
-from pickwise.operators import cores, counters, discovery, estimates, games, names, playable, players, priority, recommend, shifts, skill, steadied, teams
+from pickwise.operators import cores, counters, discovery, estimates, games, names, playable, players, premade, priority, recommend, shifts, skill, steadied, teams
 from pickwise.plans.workspace import run_folder, shared_folder
 from pickwise.sources.stats import rejected_counter_stats
 
@@ -291,6 +291,12 @@ def account_skill(spark: SparkSession, folder: str) -> DataFrame:
     return skill.account_skill(src.read_match_players(spark, folder))
 
 
+def premade_groups(spark: SparkSession, folder: str, *, min_games: int = 5) -> DataFrame:
+    """Players who keep teaming up, since practiced groups win for other reasons than their champions."""
+    shared_folder(spark)
+    return premade.premade_groups(premade.team_mates(src.read_match_players(spark, folder), min_games))
+
+
 def steadied_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Every enemy's counters, those of rarely met pairs drawn towards the average."""
     shared_folder(spark)
