@@ -34,8 +34,6 @@ from pickwise.plans.workspace import run_folder
 CHUNKS, PLACES = 21, 6
 # Differing places up to which all pairs are found.
 MOST_ERRORS = 2 * CHUNKS - 1
-# How many classes of a large group the others are compared with at first.
-ROOTS = 8
 # One in so many classes of a group has to have a shingle for it to be called common there.
 COMMON = 10
 
@@ -234,10 +232,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> DataFra
     classes = search.stored("classes", classes)
 
     keys = classes.select("class", "signature").mapInArrow(_keys, "key bigint, class bigint")
-    # Which class of a key the others are compared with differs from key to key, so a text is
-    # compared with several of a large group before it counts as outside.
-    root = F.min_by("class", F.xxhash64("class", F.pmod("key", F.lit(ROOTS)))).alias("root")
-    shared = keys.groupBy("key").agg(root, F.count("*").alias("n")).where("n > 1")
+    # By one order for all keys, so that the keys of a large group mostly name the same few classes.
+    shared = keys.groupBy("key").agg(F.min("class").alias("root"), F.count("*").alias("n")).where("n > 1")
     met = search.stored("met", keys.join(search.stored("shared", shared), "key"))
     pairs = met.where("class != root").select(F.least("root", "class").alias("a"), F.greatest("root", "class").alias("b"))
     near = search.near("first", pairs.distinct(), classes)
