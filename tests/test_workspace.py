@@ -3,7 +3,10 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+from test_skill_and_priors import docs_of
+
 from pickwise.operators.priority import visit_shares
+from pickwise.operators.skill import account_skill
 from pickwise.plans.workspace import SHUFFLE_CLEANUP, run_folder, store
 
 
@@ -32,3 +35,13 @@ def test_more_steps_take_no_more_disk(spark):
         assert visit_shares(edges, edges.where("account_id = 3"), tolerance=tolerance).count() > 20
         left.append(stored_files(spark) - before)
     assert left[1] <= left[0]
+
+
+def test_more_steps_of_the_ratings_take_no_more_disk(spark):
+    docs = docs_of(spark, [([i % 3, *range(10, 19)], i % 4 > 0) for i in range(40)]).coalesce(1)
+    left = []
+    for tolerance in (1.0, 1e-4):
+        before = stored_files(spark)
+        assert account_skill(docs, tolerance).count() == 12
+        left.append(stored_files(spark) - before)
+    assert left[1] <= left[0]
