@@ -35,6 +35,12 @@ def best_plan(options: list[list[tuple[int, float]]]) -> list[int | None]:
     return plans[frozenset()][2]
 
 
+def best_plans(slots: pa.Array) -> pa.Array:
+    """``best_plan`` for each row of options. Only one row at a time becomes Python objects, which take far more memory."""
+    rows = ([[(x["champion_id"], x["win_pct"]) for x in own or []] for own in row.as_py()] for row in slots)
+    return pa.array((best_plan(row) for row in rows), pa.list_(pa.int32()), size=len(slots))
+
+
 def playable_counter_teams(validated: DataFrame, stats: DataFrame, min_games: int = 30) -> DataFrame:
     """One row per enemy of each accepted request, with its counter in the best playable team.
 
@@ -60,8 +66,7 @@ def playable_counter_teams(validated: DataFrame, stats: DataFrame, min_games: in
 
     @F.arrow_udf("array<int>")
     def plan(options: pa.Array) -> pa.Array:
-        rows = ([[(x["champion_id"], x["win_pct"]) for x in own or []] for own in row] for row in options.to_pylist())
-        return pa.array([best_plan(row) for row in rows], pa.list_(pa.int32()))
+        return best_plans(options)
 
     planned = sets.withColumn("plan", plan.asNondeterministic()(F.col("slots.options")))  # so that it runs once
     team = F.transform(

@@ -1,12 +1,14 @@
 """Playable teams against all possible ones, and reports that show old names."""
 
 import datetime as dt
+import tracemalloc
 from itertools import product
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pickwise.operators.playable import best_plan, playable_counter_teams
+from pickwise.operators.playable import best_plan, best_plans, playable_counter_teams
 from pickwise.operators.recommend import reports_to_refresh
 from pickwise.sources.tables import SCHEMAS
 
@@ -25,6 +27,17 @@ def test_plan_is_the_best_of_all(options):
     assert value(best_plan(options)) == best
 
 
+def test_planning_many_teams_takes_little_memory():
+    team = [[{"champion_id": 10 * e + i, "win_pct": 50.0 + i} for i in range(5)] for e in range(5)]
+    teams = pa.array([team, [None, team[0]]] * 200, pa.list_(pa.list_(pa.struct({"champion_id": pa.int64(), "win_pct": pa.float64()}))))
+    tracemalloc.start()
+    plans = best_plans(teams)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert plans.to_pylist() == [[4] * 5, [None, 4]] * 200
+    assert peak < 500_000  # all options as Python objects take over 1.5 MB
+
+
 def test_enemies_are_no_counters_and_none_is_picked_twice(spark):
     requests = spark.createDataFrame(
         [("a", [2, 1], None), ("b", [1, 2], None), ("c", [3], None), ("d", None, "empty")],
