@@ -15,15 +15,18 @@ def team_mates(docs: DataFrame, min_games: int = 5) -> DataFrame:
     ``docs`` are match rows with accounts (``sources.read_match_players``). All stored games count,
     accepted or not. Pairs are made within a game's row and summed in part before they are shuffled.
     """
-    players = F.filter("participants", lambda p: p["accountId"].isNotNull() & p["teamId"].isNotNull())
-    copies = docs.where(F.col("game_id").isNotNull()).select("game_id", "fetched_at", "source_file", players.alias("players"))
+    # Copies are sorted to find the latest, so they carry account ids alone and not whole participants. Accounts
+    # that a game lists twice still met once in it.
+    def accounts(team):
+        return F.array_distinct(F.array_compact(F.filter("participants", lambda p: p["teamId"] == team)["accountId"]))
 
-    def later_mates(one):
-        mates = F.filter("players", lambda p: (p["teamId"] == one["teamId"]) & (p["accountId"] > one["accountId"]))
-        return F.transform(mates, lambda p: F.struct(one["accountId"].alias("a"), p["accountId"].alias("b")))
+    sides = F.transform(F.array_compact(F.array_distinct("participants.teamId")), accounts)
+    copies = docs.where(F.col("game_id").isNotNull()).select("game_id", "fetched_at", "source_file", sides.alias("sides"))
 
-    # Accounts that a game lists twice still met once in it.
-    met = keep_latest_copy(copies).select(F.inline(F.array_distinct(F.flatten(F.transform("players", later_mates)))))
+    def pairs(side):
+        return F.flatten(F.transform(side, lambda a: F.transform(F.filter(side, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+    met = keep_latest_copy(copies).select(F.inline(F.array_distinct(F.flatten(F.transform("sides", pairs)))))
     often = met.groupBy("a", "b").count().where(F.col("count") >= min_games)
     return often.select(F.inline(F.array(*(F.struct(F.col(x).alias("account_id"), F.col(y).alias("mate")) for x, y in ("ab", "ba")))))
 

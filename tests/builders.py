@@ -43,3 +43,14 @@ def match_docs(spark, rows):
 def pick_requests(spark, bodies):
     rows = [(f"champions_{i:04d}.json", T0, b) for i, b in enumerate(bodies)]
     return spark.createDataFrame(rows, SCHEMAS["pick_requests"])
+
+
+def nested_columns_in_first_window(table):
+    """How many structs are in the rows that the topmost window of ``table``'s plan has to sort."""
+    nodes = [table._jdf.queryExecution().analyzed()]
+    while nodes:
+        node = nodes.pop(0)
+        if node.nodeName() == "Window":
+            return node.child().schema().simpleString().count("struct<") - 1
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    raise AssertionError("the plan has no window")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
-from builders import T0, team
+from builders import T0, nested_columns_in_first_window, team
 
 from pickwise.operators.premade import premade_groups, team_mates
 from pickwise.sources.tables import MATCH_PLAYERS
@@ -84,3 +84,7 @@ def test_nested_groups_chains_and_hubs(spark):
 
 def test_nobody_has_mates(spark):
     assert found(premade_groups(both_ways(spark, [(1, 2)]).where("mate > 5"))) == {}
+
+
+def test_copies_are_sorted_without_whole_participants(spark):
+    assert nested_columns_in_first_window(team_mates(spark.createDataFrame([], MATCH_PLAYERS))) == 0
