@@ -24,19 +24,21 @@ def played_games(docs: DataFrame) -> DataFrame:
     Accounts listed on both teams didn't play; those listed twice on one played once.
     """
     winner = F.filter("teams", lambda t: t["win"] == F.lit("Win"))[0]["teamId"]
-    checked = check_games(docs.where(F.col("game_id").isNotNull())).select(
-        "game_id", "fetched_at", "source_file", "game_creation", "game_duration", "reject_reason", "participants",
-        F.when(F.col("reject_reason").isNull(), winner).alias("winner"),
+    checked = check_games(docs.where(F.col("game_id").isNotNull())).withColumn("winner", F.when(F.col("reject_reason").isNull(), winner))
+    # Copies are sorted to find the latest, so they carry account ids alone and not whole participants.
+    won = F.array_compact(F.filter("participants", lambda p: p["teamId"] == F.col("winner"))["accountId"])
+    lost = F.array_compact(F.filter("participants", lambda p: p["teamId"] != F.col("winner"))["accountId"])
+    copies = checked.select(
+        "game_id", "fetched_at", "source_file", "game_creation", "game_duration", "reject_reason", won.alias("winners"), lost.alias("losers")
     )
-    games = keep_latest_copy(checked).where(F.col("reject_reason").isNull())
+    games = keep_latest_copy(copies).where(F.col("reject_reason").isNull())
     start, end = _span()
-    sides = games.select("game_id", start.alias("start"), end.alias("end"), "winner", F.explode("participants").alias("p"))
-    sides = sides.where("p.accountId is not null").withColumn("won", F.col("p.teamId") == F.col("winner"))
-    # The rows of a game are still together, so this takes no shuffle of its own.
-    played = sides.groupBy("game_id", F.col("p.accountId").alias("account_id")).agg(
-        F.first("start").alias("start"), F.first("end").alias("end"), F.min("won").alias("won"), F.max("won").alias("other")
+    sides = F.array(
+        F.struct(F.array_except("winners", "losers").alias("accounts"), F.lit(True).alias("won")),
+        F.struct(F.array_except("losers", "winners").alias("accounts"), F.lit(False).alias("won")),
     )
-    return played.where("won = other").drop("other")
+    played = games.select("game_id", start.alias("start"), end.alias("end"), F.inline(sides))
+    return played.select("game_id", F.explode("accounts").alias("account_id"), "start", "end", "won")
 
 
 def play_sessions(played: DataFrame, max_gap: int = 60) -> DataFrame:

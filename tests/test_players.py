@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
-from builders import T0, team
+from builders import T0, nested_columns_in_first_window, team
 
 from pickwise.operators.players import overlapping_games, play_sessions, played_games
 from pickwise.sources.tables import MATCH_PLAYERS
@@ -70,3 +70,7 @@ def test_overlaps(docs, rows):
                 expected[account, a] = (start, end, n)
     found = {(r.account_id, r.game_id): (r.game_start, r.game_end, r.overlaps) for r in overlapping_games(docs).collect()}
     assert len(found) > 100 and found == expected
+
+
+def test_copies_are_sorted_without_whole_participants(docs):
+    assert nested_columns_in_first_window(played_games(docs)) == 0
