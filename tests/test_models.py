@@ -1,8 +1,11 @@
 """The draft win model against held-out games, and learned picks against every request."""
 
 import math
+import random
 
 from paths import table_folder
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from pickwise.operators import draft_model
@@ -51,3 +54,33 @@ def test_pick_is_the_best_of_all_candidates(spark):
         chances = {r.pick: r.win_probability for r in scored if r.request_file == name}
         assert math.isclose(chances[found.champion_id], max(chances.values()), rel_tol=1e-9)
         assert math.isclose(found.win_probability, chances[found.champion_id], rel_tol=1e-9)
+
+
+def test_weights_are_those_of_a_regression_over_both_sides_in_fewer_passes(spark):
+    pick = random.Random(3)
+    drafts = []
+    for _ in range(1500):  # games made up for this test: smaller ids win more often, and a champion may repeat
+        sides = [sorted(pick.choices(range(1, 25), k=5)) for _ in range(2)]
+        drafts.append(sorted(sides, key=lambda ids: sum(ids) + pick.gauss(0, 20)))
+    games = [(i, None, 1, 2, won, lost) for i, (won, lost) in enumerate(drafts)]
+    schema = "game_id bigint, reject_reason string, winner_key bigint, loser_key bigint, winner_ids array<bigint>, loser_ids array<bigint>"
+    rows = draft_model.draft_rows(spark.createDataFrame(games, schema))
+    spark.sparkContext.setJobGroup("draft-fit", "fit of the draft model")
+    try:
+        fitted = draft_model.fit_draft_model(rows).stages[0]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    passes = len(spark.sparkContext.statusTracker().getJobIdsForGroup("draft-fit"))
+
+    def words(own, enemy):
+        return [f"a{c}" for c in {*own}] + [f"e{e}" for e in {*enemy}] + [f"p{c}_{e}" for c in {*own} for e in {*enemy}]
+
+    both = [row for won, lost in drafts for row in ((words(won, lost), 1.0), (words(lost, won), 0.0))]
+    table = spark.createDataFrame(both, "tokens array<string>, label double").repartition(2).persist()
+    vectors = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=5.0).fit(table)
+    plain = LogisticRegression(maxIter=500, tol=1e-10, regParam=0.01, standardization=False).fit(vectors.transform(table))
+    expected = dict(zip(vectors.vocabulary, plain.coefficients.toArray().tolist(), strict=True))
+    found = dict(zip(fitted.vocabulary, fitted.weights[fitted.known].tolist(), strict=True))
+    assert found.keys() == expected.keys()
+    assert max(abs(found[word] - expected[word]) for word in expected) < 1e-4
+    assert passes < 30
