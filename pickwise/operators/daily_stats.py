@@ -9,12 +9,16 @@ from pickwise.functions import utc_day
 from pickwise.operators.counters import fold_both_ways, winner_pairs, with_win_pct
 
 
-def counted_copies(copies: DataFrame) -> DataFrame:
+def counted_copies(copies: DataFrame, days: DataFrame) -> DataFrame:
     """The copies that count at some midnight (UTC): ``day`` is the first one, ``until`` the first at which another does.
 
-    At each midnight, a game's copy fetched last before it counts, then the greatest file name.
+    At each midnight, a game's copy fetched last before it counts, then the greatest file name. Only midnights from the
+    first to the last ``stats_day`` of ``days`` are told apart: all that was fetched earlier counts from the first.
     """
+    first, last = days.agg(F.min("stats_day")).scalar(), days.agg(F.max("stats_day")).scalar()
     day = F.date_add(utc_day(F.col("fetched_at")), 1)
+    copies = copies.where(day <= last)
+    day = F.greatest(day, first)
     order = Window.partitionBy("game_id", "day").orderBy(F.desc("fetched_at"), F.desc("source_file"))
     last = copies.withColumn("day", day).withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")
     return last.withColumn("until", F.lead("day").over(Window.partitionBy("game_id").orderBy("day")))
@@ -27,7 +31,7 @@ def daily_top_counters(copies: DataFrame, days: DataFrame, k: int = 5, min_games
     first midnight at which it counts and takes them back when a later copy replaces it, so all
     days together cost one pass over the games. What is expanded by day are pairs, not games.
     """
-    counted = counted_copies(copies)
+    counted = counted_copies(copies, days)
     steps = F.array(F.struct(F.col("day").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign")))
     signed = counted.select("reject_reason", "winner_ids", "loser_ids", F.explode(steps).alias("step"))
     signed = signed.select("reject_reason", "winner_ids", "loser_ids", "step.*").where(F.col("day").isNotNull())

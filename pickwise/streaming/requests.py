@@ -112,8 +112,11 @@ def start_daily_answers(
         folder = f"batch={epoch}/attempt={uuid.uuid4().hex}"
         asked = batch.select("request_file", utc_day(F.col("submitted_at")).alias("stats_day"))
         top = publish_days(spark, store, f"{out}/published", asked)
-        answers = answer_requests_by_day(validate_requests(requests(batch)), asked, top)
-        answers.write.parquet(f"{out}/answers/{folder}")
+        validated = validate_requests(requests(batch)).persist()  # read twice, and slow to parse
+        try:
+            answer_requests_by_day(validated, asked, top).write.parquet(f"{out}/answers/{folder}")
+        finally:
+            validated.unpersist()
         stored = spark.read.parquet(f"{out}/answers/{folder}")
         write_answer_documents(answer_documents(stored.select(*ANSWER_COLUMNS)), f"{out}/documents/{folder}")
 

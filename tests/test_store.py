@@ -5,7 +5,7 @@ import datetime as dt
 from builders import T0, game, match_docs
 
 from pickwise.operators.counters import counter_stats, top_counters
-from pickwise.operators.daily_stats import daily_top_counters
+from pickwise.operators.daily_stats import counted_copies, daily_top_counters
 from pickwise.operators.games import ingest_games
 from pickwise.plans.store import add_matches, stored_copies, stored_games
 from pickwise.sources import match_rows, read_table
@@ -48,3 +48,14 @@ def test_daily_counters_equal_those_of_the_files_fetched_before(spark, tmp_path)
         ok, detail = same_rows([r[1:] for r in found if r[0] == day], expected)
         assert ok, (day, detail)
     assert len(found) > 100
+
+
+def test_files_fetched_before_the_first_asked_day_are_one_step(spark, tmp_path):
+    day = dt.timedelta(days=1)
+    rows = [game(n, A, B, source=f"games/{n}-{d}.json", fetched=T0 + d * day) for n in (1, 2) for d in range(5)]
+    late = game(3, A, B, source="games/late.json", fetched=T0 + 20 * day)
+    add_matches(match_docs(spark, [*rows, late]), str(tmp_path))
+    first = (T0 + 10 * day).date()
+    asked = spark.createDataFrame([(first,), (first + day,)], "stats_day date")
+    found = counted_copies(stored_copies(spark, str(tmp_path)), asked).select("game_id", "source_file", "day", "until").collect()
+    assert sorted(map(tuple, found)) == [(n, f"games/{n}-4.json", first, None) for n in (1, 2)]
