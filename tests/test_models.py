@@ -84,3 +84,13 @@ def test_weights_are_those_of_a_regression_over_both_sides_in_fewer_passes(spark
     assert found.keys() == expected.keys()
     assert max(abs(found[word] - expected[word]) for word in expected) < 1e-4
     assert passes < 30
+
+
+def test_scoring_held_out_games_takes_few_passes(spark):
+    spark.sparkContext.setJobGroup("draft-scores", "scores of held-out games")
+    try:
+        scored = jobs.draft_win_model(spark, table_folder("sf0.001"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("draft-scores")) < 30
+    assert scored.where(~F.col("win_probability").between(0, 1)).count() == 0
